@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentspark.operators import prepare, requests as req
+from talentspark.functions.text import blank_if_null, combined_text
+from talentspark.operators import prepare, recommend, requests as req
 from talentspark.operators.model import score_rows
 from talentspark.plans import common
 from talentspark.plans.preparation import applications_with_texts
@@ -54,3 +55,29 @@ def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("predictions"), F.count_if(F.col("outcome") == 1).alias("hires"),
         F.count_if(F.col("outcome") == 0).alias("non_hires"), F.count_if(positive).alias("predicted_positive"),
         F.count_if(positive & (F.col("outcome") == 1)).alias("true_positive"))
+
+
+def recommendation_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Jobs and applicants with pair texts as the training table builds them, and hired pairs.
+
+    A posting's own title stands for the application list's title.
+    """
+    jobs = common.jobs(spark, data_dir).select(
+        "codigo_vaga",
+        combined_text(["titulo_vaga", "titulo_vaga", "principais_atividades",
+                       "competencia_tecnicas_e_comportamentais", "demais_observacoes", "areas_atuacao"])
+        .alias("job_text_features"),
+        *[blank_if_null(c).alias(c) for c in req.JOB_CATEGORICALS if c != "cidade"])
+    applicants = common.applicants(spark, data_dir).select(
+        "codigo_profissional", prepare.applicant_text().alias("applicant_text_features"),
+        blank_if_null("local").alias("local"))
+    hired = (prepare.label_applications(common.prospects(spark, data_dir))
+             .filter(F.col("contratado") == 1).select("codigo_vaga", "codigo_profissional"))
+    return jobs, applicants, hired
+
+
+def recommend_candidates(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every job, the k applicants most likely to be hired, hired pairs left out."""
+    model = bundle.load_model(spark, common.model_path(spark, data_dir))
+    jobs, applicants, hired = recommendation_inputs(spark, data_dir)
+    return recommend.recommend_candidates(jobs, applicants, hired, model, k)

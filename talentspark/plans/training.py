@@ -81,9 +81,8 @@ def fit_match_model(spark: SparkSession, data_dir: str, out_dir: str | None = No
     weights = mdl.class_weights(train_keys)
     train_rows = (training.join(split.filter(F.col("split") == "train").select(*ROW_KEY), ROW_KEY, "left_semi")
                   .join(F.broadcast(weights.select("contratado", "weight")), "contratado"))
-    vectors = mdl.feature_vectors(train_rows, layout).cache()
+    vectors = mdl.feature_vectors(train_rows, layout)
     fitted = mdl.train_logistic_regression(vectors, layout, max_iter=max_iter)
-    vectors.unpersist()
     bundle.save_model(spark, fitted, f"{out_dir}/bundle")
 
     test_rows = training.join(split.filter(F.col("split") == "test").select(*ROW_KEY), ROW_KEY, "left_semi")

@@ -126,8 +126,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_stream_table(spark: SparkSession, data_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one table as a file stream with its explicit schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    """Read one table as a file stream with its explicit schema.
+
+    New files named like the table that land in ``data_dir`` are picked up
+    in arrival order.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(data_dir.rstrip("/"))
