@@ -44,12 +44,19 @@ def requests_with_latency(events: DataFrame) -> DataFrame:
 
 
 def mean_latency(events: DataFrame, bucket_s: int = BUCKET_S) -> DataFrame:
-    """Mean request latency per bucket and endpoint, plus a per-service row with endpoint NULL."""
+    """Mean request latency per bucket and endpoint, plus a per-service row with endpoint NULL.
+
+    Requests without an endpoint count only in the per-service row, so the
+    NULL endpoint always means "all endpoints".
+    """
     timed = requests_with_latency(events).withColumn("bucket_start", bucket_start(F.col("ts"), bucket_s))
     grouped = (timed.groupingSets([["bucket_start", "service", "endpoint"], ["bucket_start", "service"]],
                                   "bucket_start", "service", "endpoint")
-               .agg(F.count(F.lit(1)).alias("n"), F.avg("duration_s").alias("mean_s")))
-    return grouped.select("bucket_start", "service", "endpoint", F.col("n").cast("long"), "mean_s")
+               .agg(F.count(F.lit(1)).alias("n"), F.avg("duration_s").alias("mean_s"),
+                    F.grouping_id().alias("_set")))
+    per_endpoint_or_total = (F.col("_set") != 0) | F.col("endpoint").isNotNull()
+    return grouped.filter(per_endpoint_or_total).select(
+        "bucket_start", "service", "endpoint", F.col("n").cast("long"), "mean_s")
 
 
 def _bound_lits() -> list:

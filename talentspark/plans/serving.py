@@ -12,7 +12,7 @@ from talentspark.plans import common
 from talentspark.plans.preparation import applications_with_texts
 from talentspark.session import run_folder
 from talentspark.sources import bundle
-from talentspark.sources.tables import read_table
+from talentspark.sources.tables import REQUEST_APPLICANT_FIELDS, REQUEST_JOB_FIELDS, read_table
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +81,30 @@ def recommend_candidates(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     model = bundle.load_model(spark, common.model_path(spark, data_dir))
     jobs, applicants, hired = recommendation_inputs(spark, data_dir)
     return recommend.recommend_candidates(jobs, applicants, hired, model, k)
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements over the raw tables registered under their own names.
+
+_JOB_ERRORS = ", ".join(f"CASE WHEN job.{f} IS NULL THEN 'job.{f}' END" for f in REQUEST_JOB_FIELDS)
+_APPLICANT_ERRORS = ", ".join(
+    f"CASE WHEN applicants[i].{f} IS NULL THEN 'applicants[' || (i - 1) || '].{f}' END"
+    for f in REQUEST_APPLICANT_FIELDS)
+REQUEST_ERRORS_SQL = (
+    f"list_sort(list_filter(list_concat([{_JOB_ERRORS}], "
+    f"CASE WHEN applicants IS NULL THEN ['applicants'] "
+    f"ELSE flatten(list_transform(generate_series(1, len(applicants)), lambda i: [{_APPLICANT_ERRORS}])) END), "
+    f"lambda e: e IS NOT NULL))")
+
+REQUEST_VALIDATION_SQL = f"""
+SELECT request_id, len(errors) = 0 AS valid, errors, CAST(len(applicants) AS INTEGER) AS n_applicants
+FROM (SELECT request_id, applicants, {REQUEST_ERRORS_SQL} AS errors FROM score_requests)
+"""
+
+REQUEST_PAIRS_SQL = f"""
+WITH v AS (SELECT * FROM score_requests WHERE len({REQUEST_ERRORS_SQL}) = 0),
+e AS (SELECT request_id, job, applicants, generate_subscripts(applicants, 1) AS i FROM v)
+SELECT request_id, CAST(i - 1 AS INTEGER) AS applicant_index, job.codigo_vaga AS codigo_vaga,
+       applicants[i].codigo_profissional AS codigo_profissional
+FROM e
+"""

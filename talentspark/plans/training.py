@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from talentspark.functions.rows import inline_rows
 from talentspark.operators import evaluate, features, model as mdl, requests as req
 from talentspark.operators.features import ROW_KEY
+from talentspark.functions.vocab import SKILLS, STOP_WORDS
 from talentspark.plans import common
+from talentspark.plans.preparation import TRAINING_TABLE_SQL, sql_list
 from talentspark.session import run_folder
 from talentspark.sources import bundle
 from talentspark.sources.tables import read_table
@@ -137,3 +139,60 @@ def model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved bundle reloaded: one row per feature index with block, name and coefficient."""
     path = common.model_path(spark, data_dir)
     return bundle.model_layout(spark, bundle.load_model(spark, path))
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements over the raw tables; the training table is the reference
+# statement of the preparation jobs.
+
+_TOKENS_SQL = ("list_filter(regexp_extract_all(lower({text}), '[\\p{{L}}\\p{{N}}_]{{2,}}'), "
+               f"lambda t: NOT list_contains([{sql_list(STOP_WORDS)}], t))")
+
+TOKENIZED_TEXTS_SQL = f"""
+WITH t AS ({TRAINING_TABLE_SQL})
+SELECT codigo_vaga, prospect_index, 'applicant' AS side, {_TOKENS_SQL.format(text="applicant_text_features")} AS tokens FROM t
+UNION ALL
+SELECT codigo_vaga, prospect_index, 'job' AS side, {_TOKENS_SQL.format(text="job_text_features")} AS tokens FROM t
+"""
+
+VOCABULARY_SQL = f"""
+WITH tok AS ({TOKENIZED_TEXTS_SQL}),
+n AS (SELECT count(*) / 2 AS n FROM tok),
+terms AS (SELECT side, codigo_vaga, prospect_index, unnest(tokens) AS term FROM tok),
+stats AS (SELECT side, term, count(*) AS total_count,
+                 count(DISTINCT (codigo_vaga, prospect_index)) AS doc_freq FROM terms GROUP BY side, term),
+top AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY side ORDER BY total_count DESC, term) AS r
+                       FROM stats) WHERE r <= 5000)
+SELECT side, term, CAST(row_number() OVER (PARTITION BY side ORDER BY term) - 1 AS INTEGER) AS term_index,
+       total_count, doc_freq, ln((1 + n) / (1 + doc_freq)) + 1 AS idf
+FROM top, n
+"""
+
+TFIDF_SQL = f"""
+WITH tok AS ({TOKENIZED_TEXTS_SQL}), v AS ({VOCABULARY_SQL}),
+terms AS (SELECT side, codigo_vaga, prospect_index, unnest(tokens) AS term FROM tok),
+tf AS (SELECT side, codigo_vaga, prospect_index, term, count(*) AS tf FROM terms GROUP BY ALL),
+raw AS (SELECT tf.*, v.term_index, tf.tf * v.idf AS raw FROM tf JOIN v USING (side, term))
+SELECT codigo_vaga, prospect_index, side, term, term_index,
+       raw / sqrt(sum(raw * raw) OVER (PARTITION BY codigo_vaga, prospect_index, side)) AS weight
+FROM raw
+"""
+
+SKILLS_FOUND_SQL = f"""
+WITH t AS ({TRAINING_TABLE_SQL}),
+s AS (SELECT codigo_vaga, prospect_index,
+             list_filter([{sql_list(SKILLS)}], lambda k: contains(lower(applicant_text_features), k)) AS applicant_skills,
+             list_filter([{sql_list(SKILLS)}], lambda k: contains(lower(job_text_features), k)) AS job_skills FROM t)
+SELECT *, CAST(len(list_intersect(applicant_skills, job_skills)) AS INTEGER) AS common_skills_count FROM s
+"""
+
+_CATEGORY_ORDER = ["nivel_profissional", "nivel_academico", "nivel_ingles", "nivel_espanhol", "local", "pais",
+                   "estado", "regiao"]
+CATEGORIES_SQL = f"""
+WITH t AS ({TRAINING_TABLE_SQL}),
+v AS ({" UNION ".join(f"SELECT {i} AS o, '{f}' AS feature, \"{f}\" AS value FROM t" for i, f in enumerate(_CATEGORY_ORDER))})
+SELECT feature, value, feature || '_' || value AS feature_name,
+       CAST(row_number() OVER (ORDER BY o, value) - 1 AS INTEGER) AS column_index FROM v
+"""
+
+CLASS_COUNTS_SQL = f"SELECT contratado, count(*) AS n FROM ({TRAINING_TABLE_SQL}) GROUP BY contratado"
