@@ -45,10 +45,15 @@ def skills_array(skills: Sequence[str] = SKILLS) -> Column:
 
 
 def find_skills(text: Column, skills: Sequence[str] = SKILLS) -> Column:
-    """Skills occurring as substrings of the lower-cased text, in list order."""
+    """Skills occurring as substrings of the lower-cased text, in list order.
+
+    One byte-level ``contains`` per skill over the same lower-cased text:
+    whole-stage codegen evaluates the lower-casing once per row as a common
+    subexpression.
+    """
     lowered = F.lower(blank_if_null(text))
-    return F.filter(skills_array(skills), lambda s: F.instr(lowered, s) > 0)
+    return F.array_compact(F.array(*[F.when(lowered.contains(s), F.lit(s)) for s in skills]))
 
 
 def contains_keyword(text: Column, keyword: str) -> Column:
-    return F.instr(F.lower(blank_if_null(text)), F.lit(keyword.lower())) > 0
+    return F.lower(blank_if_null(text)).contains(keyword.lower())

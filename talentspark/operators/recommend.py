@@ -63,11 +63,15 @@ def recommend_candidates(jobs: DataFrame, applicants: DataFrame, excluded: DataF
     base = F.col("a_score") + (F.lit(w) * F.size("a_skills") if w < 0 else F.lit(0.0))
     app_side = (app_side.withColumn("base", base)
                 .withColumn("skill_key", F.array_join(F.col("a_skills"), "\u0001")))
+    # Both sides feed several branches below; materialise them once in the
+    # checkpoint folder instead of re-scoring every text per branch.
+    app_side = app_side.checkpoint()
 
     excluded = excluded.select("codigo_vaga", "codigo_profissional").distinct()
     per_job_excluded = excluded.groupBy("codigo_vaga").agg(F.count(F.lit(1)).alias("h"))
     job_side = (job_side.join(per_job_excluded, "codigo_vaga", "left")
-                .withColumn("reach", (F.lit(k) + F.coalesce(F.col("h"), F.lit(0))).cast("int")))
+                .withColumn("reach", (F.lit(k) + F.coalesce(F.col("h"), F.lit(0))).cast("int"))
+                .checkpoint())
     max_reach = job_side.agg(F.max("reach")).first()[0] or k
 
     order = [F.desc("base"), F.asc("codigo_profissional")]

@@ -325,7 +325,7 @@ SELECT CASE WHEN count(*) > 0 THEN coalesce(sum((recall - pr) * (precision + pp)
 """
 
 DAILY_MODEL_QUALITY_SQL = f"""
-WITH a AS (SELECT CAST(timestamp AS DATE) AS day, predicted_probability >= 0.7 AS pred, actual_outcome AS y
+WITH a AS (SELECT CAST(make_timestamp(epoch_us(timestamp)) AS DATE) AS day, predicted_probability >= 0.7 AS pred, actual_outcome AS y
            FROM ({ATTACHED_LOG_SQL})),
 c AS (SELECT day, count(*) AS n_scored, count(y) AS n_labelled,
              count(*) FILTER (WHERE pred AND y) * 1.0 AS tp, count(*) FILTER (WHERE pred AND NOT y) * 1.0 AS fp,

@@ -190,5 +190,5 @@ def stream_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     run_available(read_stream_table(spark, data_dir, "prediction_logs"), drift_handler(spark, feedback, out_dir),
                   f"{out_dir}/checkpoint")
     return read_batches(spark, f"{out_dir}/metrics",
-                        "metric_name string, feature_name string, metric_value double, window_end timestamp") \
+                        "window_end timestamp, metric_name string, feature_name string, metric_value double") \
         .select(*drift.METRIC_COLUMNS)

@@ -14,7 +14,7 @@ CASES = [
     (preparation.explode_prospects, preparation.EXPLODED_PROSPECTS_SQL),
     (preparation.label_applications, preparation.LABELLED_APPLICATIONS_SQL),
     (preparation.hire_rate_by_job, preparation.HIRE_RATE_BY_JOB_SQL),
-    (preparation.join_applications, f"SELECT * EXCLUDE (applicant_found, job_found) FROM ({preparation.JOINED_APPLICATIONS_SQL})"),
+    (preparation.join_applications, preparation.JOINED_APPLICATIONS_EXACT_SQL),
     (preparation.profile_training_table, preparation.TRAINING_PROFILE_SQL),
     (preparation.skill_demand, preparation.SKILL_DEMAND_SQL),
     (training.tokenize_texts, training.TOKENIZED_TEXTS_SQL),
