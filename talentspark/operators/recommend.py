@@ -100,10 +100,18 @@ def recommend_candidates(jobs: DataFrame, applicants: DataFrame, excluded: DataF
     job_cols = job_side.select("codigo_vaga", "j_score", "j_skills", "ov", "reach")
     scored_prefix = score(from_prefix.join(excluded, ["codigo_vaga", "codigo_profissional"], "left_anti")
                           .join(job_cols, "codigo_vaga").join(app_cols, "codigo_profissional"))
+    scored_prefix = scored_prefix.checkpoint()
     # The job's k-th best candidate from the prefix bounds what a skill set must reach.
     kth = (scored_prefix.withColumn("r", F.row_number().over(
         Window.partitionBy("codigo_vaga").orderBy(F.desc("z"), F.asc("codigo_profissional"))))
         .filter(F.col("r") == k).select("codigo_vaga", F.col("z").alias("kth_z")))
+    # A set sharing s skills with a job reaches at most best_base + w' * s <= best_base + w' * |S|,
+    # so sets below every job's threshold are dropped before pairing them with jobs.
+    thresholds = (kth.join(job_cols.select("codigo_vaga", "j_score"), "codigo_vaga")
+                  .agg(F.count(F.lit(1)).alias("n"),
+                       F.min(F.col("kth_z") - F.lit(model.intercept) - F.col("j_score")).alias("lowest")).first())
+    if thresholds["n"] == job_side.count() and thresholds["lowest"] is not None:
+        sets = sets.filter(F.col("best_base") + F.lit(w_pos) * F.size("a_skills") >= F.lit(thresholds["lowest"]))
 
     set_skills = sets.select("skill_key", F.explode("a_skills").alias("skill"))
     job_skills = job_side.select("codigo_vaga", F.explode("ov").alias("skill"))

@@ -12,11 +12,10 @@ from talentspark.operators import drift, logs, telemetry
 from talentspark.operators import requests as req
 from talentspark.session import run_folder
 from talentspark.sources import bundle
-from talentspark.sources.tables import read_table
+from talentspark.sources.tables import read_stream_table, read_table
 
 
-def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-                  max_files_per_trigger: int | None = None) -> None:
+def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process everything available now through ``handler`` and stop.
 
     A later call with the same checkpoint resumes after the last committed
@@ -60,11 +59,11 @@ def event_rate_table(spark: SparkSession, out_dir: str) -> DataFrame:
                     (F.col("n") / 60.0).alias("per_second")))
 
 
-def stream_event_rate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_event_rate(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep per-minute request, success and error counts current as telemetry streams in."""
-    from talentspark.sources.tables import read_stream_table
     out_dir = out_dir or run_folder(spark, "stream_event_rate")
-    run_available(read_stream_table(spark, data_dir, "service_events"), event_rate_handler(out_dir),
+    run_available(read_stream_table(spark, data_dir, "service_events", max_files_per_trigger), event_rate_handler(out_dir),
                   f"{out_dir}/checkpoint")
     return event_rate_table(spark, out_dir)
 
@@ -85,13 +84,13 @@ def scoring_handler(spark: SparkSession, model_dir: str, out_dir: str) -> Callab
     return handle
 
 
-def stream_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Score, rank and log scoring requests as they arrive."""
     from talentspark.plans import common
-    from talentspark.sources.tables import read_stream_table
     out_dir = out_dir or run_folder(spark, "stream_scoring")
     handler = scoring_handler(spark, common.model_path(spark, data_dir), f"{out_dir}/batches")
-    run_available(read_stream_table(spark, data_dir, "score_requests"), handler, f"{out_dir}/checkpoint")
+    run_available(read_stream_table(spark, data_dir, "score_requests", max_files_per_trigger), handler, f"{out_dir}/checkpoint")
     ranked = spark.read.option("basePath", f"{out_dir}/batches").parquet(f"{out_dir}/batches/*/ranked_full")
     return ranked.select(*req.RANKED_COLUMNS)
 
@@ -130,12 +129,12 @@ def feedback_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
     return outcomes.join(latest, [*logs.PAIR, "batch_id"]).select("target_id", "new_outcome")
 
 
-def stream_feedback(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_feedback(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply hiring feedback to the prediction log continuously, redeliveries included."""
-    from talentspark.sources.tables import read_stream_table
     out_dir = out_dir or run_folder(spark, "stream_feedback")
     prediction_logs = read_table(spark, data_dir, "prediction_logs")
-    run_available(read_stream_table(spark, data_dir, "hire_feedback"),
+    run_available(read_stream_table(spark, data_dir, "hire_feedback", max_files_per_trigger),
                   feedback_handler(spark, prediction_logs, out_dir), f"{out_dir}/checkpoint")
     attached = logs.apply_outcomes(prediction_logs, feedback_outcomes(spark, out_dir))
     return attached.select("id", "codigo_vaga", "codigo_profissional", "actual_outcome")
@@ -182,12 +181,12 @@ def drift_handler(spark: SparkSession, feedback: DataFrame, out_dir: str) -> Cal
     return handle
 
 
-def stream_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Emit the drift report from the prediction log read as a stream, late rows included."""
-    from talentspark.sources.tables import read_stream_table
     out_dir = out_dir or run_folder(spark, "stream_drift")
     feedback = logs.validate_feedback(read_table(spark, data_dir, "hire_feedback"))
-    run_available(read_stream_table(spark, data_dir, "prediction_logs"), drift_handler(spark, feedback, out_dir),
+    run_available(read_stream_table(spark, data_dir, "prediction_logs", max_files_per_trigger), drift_handler(spark, feedback, out_dir),
                   f"{out_dir}/checkpoint")
     return read_batches(spark, f"{out_dir}/metrics",
                         "window_end timestamp, metric_name string, feature_name string, metric_value double") \
