@@ -61,7 +61,7 @@ CATEGORICAL_FEATURES = [
 ]
 MONITOR_NAME = {"nivel_profissional": "nivel profissional"}
 
-# Threshold at which a score counts as a predicted hire, and the reference F1
+# Threshold at which a score counts as a predicted hire, and the baseline F1
 # that concept drift is measured against.
 DECISION_THRESHOLD = 0.7
 BASELINE_F1 = 0.47

@@ -142,7 +142,7 @@ def model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ reference SQL
-# DuckDB statements over the raw tables; the training table is the reference
+# DuckDB statements over the raw tables; they start from the training-table
 # statement of the preparation jobs.
 
 _TOKENS_SQL = ("list_filter(regexp_extract_all(lower({text}), '[\\p{{L}}\\p{{N}}_]{{2,}}'), "
