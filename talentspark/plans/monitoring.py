@@ -35,8 +35,21 @@ def attached_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.attach_feedback(prediction_logs(spark, data_dir), valid_feedback(spark, data_dir))
 
 
-def attach_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
-    return attached_log(spark, data_dir).select(*logs.LOG_COLUMNS)
+def attach_feedback(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the prediction log with outcomes attached as a new version of the log and return it.
+
+    Only ``actual_outcome`` changes; every other column is copied, so running
+    it again on its own output with the same feedback gives the same table.
+    """
+    out_dir = out_dir or run_folder(spark, "attached_log")
+    store_attached_log(attached_log(spark, data_dir), out_dir)
+    return spark.read.parquet(out_dir).select(*logs.LOG_COLUMNS)
+
+
+def store_attached_log(attached: DataFrame, path: str) -> None:
+    """Write an attached log partitioned by the UTC date of its scores."""
+    (attached.withColumn("date", F.to_date("timestamp"))
+     .write.mode("overwrite").partitionBy("date").parquet(path))
 
 
 def unmatched_feedback(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,3 +35,32 @@ def test_keyed_json_files_give_one_row_per_id(spark, scratch_dir):
     rows = files.read_keyed_json(spark, path, "struct<infos_basicas: struct<nome: string>, cv: string>").collect()
     got = {r["id"]: (r["record"]["infos_basicas"]["nome"], r["record"]["cv"]) for r in rows}
     assert got == {"001": ("Ana", "Python"), "002": ("Bia", None)}
+
+
+def test_job_table_upsert_keeps_the_latest_export_and_is_idempotent(spark, sf001, scratch_dir):
+    from datetime import datetime, timezone
+
+    from talentspark.sources.tables import JOB_POSTINGS, read_table
+    postings = read_table(spark, sf001, "job_postings")
+    path = f"{scratch_dir}/jobs"
+    first = rows_of_spark(preparation.upsert_job_table(spark, postings, path))
+    assert first == rows_of_spark(preparation.ingest_job_postings(spark, sf001))
+    assert rows_of_spark(preparation.upsert_job_table(spark, postings, path)) == first
+    # Made-up later export of job 10001 with a new title.
+    later = spark.createDataFrame(
+        [("10001", datetime(2030, 1, 1, tzinfo=timezone.utc),
+          '{"informacoes_basicas": {"titulo_vaga": "new title"}, "perfil_vaga": {}}')], JOB_POSTINGS)
+    updated = {r["codigo_vaga"]: r for r in preparation.upsert_job_table(spark, later, path).collect()}
+    assert updated["10001"]["titulo_vaga"] == "new title" and len(updated) == len(first)
+
+
+def test_attached_log_rewrite_is_idempotent(spark, sf001, scratch_dir):
+    from talentspark.operators import logs
+    from talentspark.plans import monitoring
+    once = monitoring.attach_feedback(spark, sf001, f"{scratch_dir}/v1")
+    stored = spark.read.parquet(f"{scratch_dir}/v1").drop("date")
+    raw = monitoring.prediction_logs(spark, sf001)
+    again = logs.attach_feedback(stored.select(*raw.columns), monitoring.valid_feedback(spark, sf001))
+    assert rows_of_spark(again.select(*logs.LOG_COLUMNS)) == rows_of_spark(once)
+    changed = once.join(raw.select("id", "input_features_job"), "id").count()
+    assert changed == raw.count()
