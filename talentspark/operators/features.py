@@ -199,13 +199,17 @@ def one_hot_encode(rows: DataFrame, key: Sequence[str], categories: DataFrame) -
 # ------------------------------------------------------------------ assembly
 
 def assemble_features(training: DataFrame, vocabulary: DataFrame, categories: DataFrame,
-                      skills: Sequence[str] = SKILLS,
-                      row_key: Sequence[str] = ROW_KEY) -> DataFrame:
-    """Non-zero entries of each row's feature vector: ``row key..., feature_index, value``."""
-    sizes = vocabulary.groupBy("side").agg(F.count(F.lit(1)).alias("n"))
-    size = {r["side"]: r["n"] for r in sizes.collect()}
-    a_size, j_size = size.get("applicant", 0), size.get("job", 0)
-    c_size = categories.count()
+                      skills: Sequence[str] = SKILLS, row_key: Sequence[str] = ROW_KEY,
+                      sizes: tuple[int, int, int] | None = None) -> DataFrame:
+    """Non-zero entries of each row's feature vector: ``row key..., feature_index, value``.
+
+    ``sizes`` gives (applicant terms, job terms, categories) when already
+    known; otherwise they are counted from the two tables.
+    """
+    if sizes is None:
+        counts = {r["side"]: r["n"] for r in vocabulary.groupBy("side").agg(F.count(F.lit(1)).alias("n")).collect()}
+        sizes = (counts.get("applicant", 0), counts.get("job", 0), categories.count())
+    a_size, j_size, c_size = sizes
     skill_base = a_size + j_size + c_size
     n_skills = len(skills)
 

@@ -165,6 +165,12 @@ class MatchModel:
         rows = [(t, i, float(idf), coefs[base + i]) for i, (t, idf) in enumerate(vocab)]
         return spark.createDataFrame(rows, "term string, term_index int, idf double, coefficient double")
 
+    def vocabulary_frame(self, spark: SparkSession) -> DataFrame:
+        """Both vocabularies as ``side, term, term_index, idf``."""
+        rows = [("applicant", t, i, float(idf)) for i, (t, idf) in enumerate(self.applicant_vocab)] + \
+               [("job", t, i, float(idf)) for i, (t, idf) in enumerate(self.job_vocab)]
+        return spark.createDataFrame(rows, "side string, term string, term_index int, idf double")
+
     def categories_table(self, spark: SparkSession) -> DataFrame:
         base = self.offsets()["categories"]
         coefs = self.coefficients or (0.0,) * self.n_features

@@ -17,6 +17,7 @@ from talentspark.sources.tables import read_table
 
 _TRAINING_TABLES: dict[tuple, str] = {}
 _MODELS: dict[tuple, str] = {}
+_LAYOUTS: dict[tuple, object] = {}
 
 
 def _key(spark: SparkSession, data_dir: str, *extra) -> tuple:
@@ -66,3 +67,16 @@ def model_path(spark: SparkSession, data_dir: str) -> str:
 
 def remember_model(spark: SparkSession, data_dir: str, path: str) -> None:
     _MODELS[_key(spark, data_dir)] = path
+
+
+def fitted_layout(spark: SparkSession, data_dir: str):
+    """Vocabularies and one-hot layout fitted on all training rows, collected once per session.
+
+    The layout is bounded by the vocabulary limit and the category count.
+    """
+    key = _key(spark, data_dir)
+    if key not in _LAYOUTS:
+        from talentspark.operators import features, model
+        training = stored_training_table(spark, data_dir)
+        _LAYOUTS[key] = model.layout_from_fit(features.fit_vocabulary(training), features.fit_categories(training))
+    return _LAYOUTS[key]

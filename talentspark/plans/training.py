@@ -25,8 +25,8 @@ def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    training = common.stored_training_table(spark, data_dir)
-    return features.tfidf_features(training, features.fit_vocabulary(training))
+    layout = common.fitted_layout(spark, data_dir)
+    return features.tfidf_features(common.stored_training_table(spark, data_dir), layout.vocabulary_frame(spark))
 
 
 def extract_skills(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,15 +39,16 @@ def fit_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode scoring-request pairs with the layout fitted on the training table."""
-    categories = features.fit_categories(common.stored_training_table(spark, data_dir))
+    categories = common.fitted_layout(spark, data_dir).categories_table(spark)
     pairs = req.pair_features_input(req.expand_request_pairs(read_table(spark, data_dir, "score_requests")))
     return features.one_hot_encode(pairs, req.PAIR_KEY, categories)
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    training = common.stored_training_table(spark, data_dir)
-    return features.assemble_features(training, features.fit_vocabulary(training),
-                                      features.fit_categories(training))
+    layout = common.fitted_layout(spark, data_dir)
+    sizes = (len(layout.applicant_vocab), len(layout.job_vocab), len(layout.categories))
+    return features.assemble_features(common.stored_training_table(spark, data_dir), layout.vocabulary_frame(spark),
+                                      layout.categories_table(spark), sizes=sizes)
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,9 +72,11 @@ def fit_match_model(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     out_dir = out_dir or run_folder(spark, "match_model")
     training = common.stored_training_table(spark, data_dir)
-    vocabulary = features.fit_vocabulary(training, max_features)
-    categories = features.fit_categories(training)
-    layout = mdl.layout_from_fit(vocabulary, categories)
+    if max_features == features.DEFAULT_MAX_FEATURES:
+        layout = common.fitted_layout(spark, data_dir)
+    else:
+        layout = mdl.layout_from_fit(features.fit_vocabulary(training, max_features),
+                                     features.fit_categories(training))
 
     split = mdl.stratified_split(training, test_share=test_share, seed=seed)
     split.write.mode("overwrite").parquet(f"{out_dir}/split")
