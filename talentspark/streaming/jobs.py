@@ -175,7 +175,9 @@ def drift_handler(spark: SparkSession, feedback: DataFrame, out_dir: str) -> Cal
         span_start = F.timestamp_micros(F.unix_micros(F.lit(lo_hi["lo"])) - F.lit(reach * step * 1_000_000))
         window = stored.filter((F.col("timestamp") >= span_start) & (F.col("timestamp") < F.lit(lo_hi["hi"])))
         resolved = drift.resolve_log_features(window)
-        attached = logs.attach_feedback(stored, feedback).join(window.select("id"), "id", "left_semi")
+        # Outcomes of the window's rows depend on their pairs' whole history, and only on it.
+        history = stored.join(window.select(*logs.PAIR).distinct(), logs.PAIR, "left_semi")
+        attached = logs.attach_feedback(history, feedback).join(window.select("id"), "id", "left_semi")
         report = drift.drift_report(resolved, attached).join(F.broadcast(ticks), "window_end", "left_semi")
         drift.write_drift_metrics(report, f"{out_dir}/metrics")
     return handle
