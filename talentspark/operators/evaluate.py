@@ -156,3 +156,19 @@ def quality_by_group(scored: DataFrame, group: list, threshold: float = DECISION
         F.when(has, f1_from_counts(tp, fp, fn)).alias("f1"),
         F.when(has, ratio(tp + tn, tp + fp + fn + tn)).alias("accuracy"),
         "tp", "fp", "fn", "tn")
+
+
+def calibration(scored: DataFrame, n_bins: int = 10) -> DataFrame:
+    """Per equal-width score bin: labelled rows, mean score and observed positive rate.
+
+    A well-calibrated model has ``mean_score`` close to ``observed_rate`` in
+    every bin.  Bin ``i`` holds scores in ``[i/n, (i+1)/n)``; a score of 1
+    falls into the last bin.
+    """
+    bin_index = F.least(F.floor(F.col("score") * n_bins), F.lit(n_bins - 1)).cast("int")
+    return (scored.withColumn("bin", bin_index)
+            .groupBy("bin")
+            .agg(F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean_score"),
+                 F.avg(F.col("label").cast("double")).alias("observed_rate"))
+            .select("bin", (F.col("bin") / F.lit(float(n_bins))).alias("bin_start"),
+                    F.col("n").cast("long"), "mean_score", "observed_rate"))

@@ -127,6 +127,11 @@ def pr_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.pr_auc(labelled_scores(spark, data_dir))
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibration of the live model: per probability decile, mean score against the observed hire rate."""
+    return evaluate.calibration(labelled_scores(spark, data_dir))
+
+
 def daily_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = attached_log(spark, data_dir).select(
         F.to_date("timestamp").alias("day"), F.col("predicted_probability").alias("score"),
@@ -351,3 +356,9 @@ SELECT day, n_scored, n_labelled,
        CASE WHEN n_labelled > 0 THEN (tp + tn) / n_labelled END AS accuracy
 FROM c
 """
+
+SCORE_CALIBRATION_SQL = f"""
+SELECT bin, bin / 10.0 AS bin_start, count(*) AS n, avg(score) AS mean_score, avg(label) AS observed_rate
+FROM (SELECT score, label, CAST(least(floor(score * 10), 9) AS INTEGER) AS bin FROM ({LABELLED_SCORES_SQL}))
+GROUP BY bin
+"""

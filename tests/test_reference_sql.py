@@ -41,6 +41,7 @@ CASES = [
     (monitoring.pr_curve, monitoring.PR_CURVE_SQL),
     (monitoring.pr_auc, monitoring.PR_AUC_SQL),
     (monitoring.daily_model_quality, monitoring.DAILY_MODEL_QUALITY_SQL),
+    (monitoring.score_calibration, monitoring.SCORE_CALIBRATION_SQL),
     (telemetry.event_totals, telemetry.EVENT_TOTALS_SQL),
     (telemetry.event_rate, telemetry.EVENT_RATE_SQL),
     (telemetry.mean_latency, telemetry.MEAN_LATENCY_SQL),
