@@ -41,26 +41,40 @@ def rejected_feedback(feedback: DataFrame) -> DataFrame:
 def feedback_targets(logs: DataFrame, feedback: DataFrame) -> DataFrame:
     """Each valid message with ``target_id``: the log row it labels, or NULL.
 
-    Logs and messages of a pair are merged in time order - on equal times a
+    Scores and messages of a pair are merged in time order - on equal times a
     score comes before a message, and scores by id - and a message takes the
-    last score seen.  Logs of pairs without feedback are filtered out first
-    by a semi join.
+    last score seen.  Logs of pairs without feedback are filtered out first by
+    a semi join.
+
+    The merge runs in two levels so that a pair scored very often is never
+    gathered into one task: first within (pair, UTC day), then, for messages
+    with no earlier score on their own day, over the last score of each
+    earlier day of the pair, which is one row per day rather than per score.
     """
     pairs = feedback.select(*PAIR).distinct()
     scores = (logs.select("id", "timestamp", *PAIR).join(pairs, PAIR, "left_semi")
-              .select(*PAIR, F.col("timestamp").alias("_ts"), F.lit(0).alias("_kind"), F.col("id").alias("_log_id"),
-                      F.lit(None).cast("long").alias("feedback_id"),
-                      F.lit(None).cast("timestamp").alias("feedback_ts"),
-                      F.lit(None).cast("boolean").alias("was_hired")))
-    messages = feedback.select(*PAIR, F.col("feedback_ts").alias("_ts"), F.lit(1).alias("_kind"),
-                               F.lit(None).cast("long").alias("_log_id"),
-                               "feedback_id", "feedback_ts", "was_hired")
-    timeline = Window.partitionBy(*PAIR).orderBy("_ts", "_kind", "_log_id") \
+              .withColumn("_day", F.to_date("timestamp")))
+    messages = feedback.select(*FEEDBACK_COLUMNS).withColumn("_day", F.to_date("feedback_ts"))
+
+    same_day = (scores.select(*PAIR, "_day", F.col("timestamp").alias("_ts"), F.lit(0).alias("_kind"),
+                              F.col("id").alias("_log_id"), F.lit(None).cast("long").alias("feedback_id"))
+                .unionByName(messages.select(*PAIR, "_day", F.col("feedback_ts").alias("_ts"), F.lit(1).alias("_kind"),
+                                             F.lit(None).cast("long").alias("_log_id"), "feedback_id")))
+    in_day = Window.partitionBy(*PAIR, "_day").orderBy("_ts", "_kind", "_log_id") \
         .rowsBetween(Window.unboundedPreceding, 0)
-    return (scores.unionByName(messages)
-            .withColumn("target_id", F.last("_log_id", ignorenulls=True).over(timeline))
-            .filter(F.col("_kind") == 1)
-            .select(*FEEDBACK_COLUMNS, "target_id"))
+    found_same_day = (same_day.withColumn("_target", F.last("_log_id", ignorenulls=True).over(in_day))
+                      .filter(F.col("_kind") == 1).select("feedback_id", "_target"))
+
+    day_last = (scores.groupBy(*PAIR, "_day")
+                .agg(F.max_by("id", F.struct("timestamp", "id")).alias("_log_id"))
+                .select(*PAIR, "_day", F.lit(1).alias("_kind"), "_log_id", F.lit(None).cast("long").alias("feedback_id")))
+    earlier = day_last.unionByName(messages.select(*PAIR, "_day", F.lit(0).alias("_kind"),
+                                                   F.lit(None).cast("long").alias("_log_id"), "feedback_id"))
+    by_day = Window.partitionBy(*PAIR).orderBy("_day", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    found_earlier = (earlier.withColumn("_earlier", F.last("_log_id", ignorenulls=True).over(by_day))
+                     .filter(F.col("_kind") == 0).select("feedback_id", "_earlier"))
+    return (messages.join(found_same_day, "feedback_id", "left").join(found_earlier, "feedback_id", "left")
+            .select(*FEEDBACK_COLUMNS, F.coalesce("_target", "_earlier").alias("target_id")))
 
 
 def outcome_updates(targets: DataFrame) -> DataFrame:

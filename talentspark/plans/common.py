@@ -53,7 +53,8 @@ def stored_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
         path = run_folder(spark, "training_table")
         training_table(spark, data_dir).write.mode("overwrite").parquet(path)
         _TRAINING_TABLES[key] = path
-    return spark.read.parquet(_TRAINING_TABLES[key])
+    from talentspark.sources.files import TRAINING_SCHEMA
+    return spark.read.schema(TRAINING_SCHEMA).parquet(_TRAINING_TABLES[key])
 
 
 def model_path(spark: SparkSession, data_dir: str) -> str:
