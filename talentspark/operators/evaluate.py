@@ -61,10 +61,11 @@ def classification_report(scored: DataFrame, threshold: float = DECISION_THRESHO
 
 
 def score_counts(scored: DataFrame, n_buckets: int = N_SCORE_BUCKETS) -> DataFrame:
-    """Per distinct score: positives, negatives, and both counted at or above it.
+    """Per distinct score: positives, negatives, both counted at or above it, and the class totals.
 
-    Output ``score, pos, neg, pos_ge, neg_ge``.  Scores are probabilities; any
-    value outside [0, 1] falls into the end buckets, which keeps the result exact.
+    Output ``score, pos, neg, pos_ge, neg_ge, n_pos, n_neg``.  Scores are
+    probabilities; any value outside [0, 1] falls into the end buckets, which
+    keeps the result exact.
     """
     per_score = scored.groupBy("score").agg(
         F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") != 1).alias("neg"))
@@ -72,14 +73,18 @@ def score_counts(scored: DataFrame, n_buckets: int = N_SCORE_BUCKETS) -> DataFra
     per_score = per_score.withColumn("bucket", bucket.cast("int"))
     totals = per_score.groupBy("bucket").agg(F.sum("pos").alias("b_pos"), F.sum("neg").alias("b_neg"))
     above = Window.orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = totals.select("bucket",
                             F.coalesce(F.sum("b_pos").over(above), F.lit(0)).alias("off_pos"),
-                            F.coalesce(F.sum("b_neg").over(above), F.lit(0)).alias("off_neg"))
+                            F.coalesce(F.sum("b_neg").over(above), F.lit(0)).alias("off_neg"),
+                            F.sum("b_pos").over(everything).alias("n_pos"),
+                            F.sum("b_neg").over(everything).alias("n_neg"))
     inside = Window.partitionBy("bucket").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
     return (per_score.join(F.broadcast(offsets), "bucket")
             .select("score", "pos", "neg",
                     (F.col("off_pos") + F.sum("pos").over(inside)).alias("pos_ge"),
-                    (F.col("off_neg") + F.sum("neg").over(inside)).alias("neg_ge")))
+                    (F.col("off_neg") + F.sum("neg").over(inside)).alias("neg_ge"),
+                    "n_pos", "n_neg"))
 
 
 def roc_auc(scored: DataFrame) -> DataFrame:
@@ -102,36 +107,30 @@ def roc_auc(scored: DataFrame) -> DataFrame:
 
 def pr_curve(scored: DataFrame) -> DataFrame:
     """Precision and recall at every distinct score, plus (NULL, 1, 0); empty without positives."""
-    spark = scored.sparkSession
-    n_pos = scored.filter(F.col("label") == 1).count()
-    if n_pos == 0:
-        return spark.createDataFrame([], "threshold double, precision double, recall double")
-    points = score_counts(scored).select(
+    counts = score_counts(scored).filter(F.col("n_pos") > 0)
+    points = counts.select(
         F.col("score").alias("threshold"),
         (F.col("pos_ge") / (F.col("pos_ge") + F.col("neg_ge"))).alias("precision"),
-        (F.col("pos_ge") / F.lit(float(n_pos))).alias("recall"))
-    start = spark.createDataFrame([(None, 1.0, 0.0)], "threshold double, precision double, recall double")
+        (F.col("pos_ge") / F.col("n_pos")).alias("recall"))
+    start = counts.limit(1).select(F.lit(None).cast("double").alias("threshold"),
+                                   F.lit(1.0).alias("precision"), F.lit(0.0).alias("recall"))
     return points.unionByName(start)
 
 
 def pr_auc(scored: DataFrame) -> DataFrame:
-    """Trapezoid area under the precision-recall points (not average precision).
+    """Trapezoid area under the precision-recall points (not average precision); NULL without positives.
 
     Points ordered by recall, ties by precision descending, are the scores in
     descending order after the (0, 1) start; the point before a score holds
     the counts of all higher scores, which ``score_counts`` already has.
     """
     counts = score_counts(scored)
-    n_pos = scored.filter(F.col("label") == 1).count()
-    spark = scored.sparkSession
-    if n_pos == 0:
-        return spark.createDataFrame([(None,)], "pr_auc double")
     prev_tp = F.col("pos_ge") - F.col("pos")
     prev_pp = prev_tp + F.col("neg_ge") - F.col("neg")
     prec = F.col("pos_ge") / (F.col("pos_ge") + F.col("neg_ge"))
     prev_prec = F.when(prev_pp == 0, F.lit(1.0)).otherwise(prev_tp / prev_pp)
-    area = F.sum((F.col("pos") / F.lit(float(n_pos))) * (prec + prev_prec) / 2)
-    return counts.agg(F.coalesce(area, F.lit(0.0)).alias("pr_auc"))
+    area = F.sum(F.col("pos") * (prec + prev_prec) / 2) / F.max("n_pos")
+    return counts.agg(F.when(F.max("n_pos") > 0, F.coalesce(area, F.lit(0.0))).alias("pr_auc"))
 
 
 def quality_by_group(scored: DataFrame, group: list, threshold: float = DECISION_THRESHOLD) -> DataFrame:
