@@ -11,6 +11,7 @@ from talentspark.operators.features import ROW_KEY
 from talentspark.functions.vocab import SKILLS, STOP_WORDS
 from talentspark.plans import common
 from talentspark.plans.preparation import TRAINING_TABLE_SQL, sql_list
+from talentspark.plans.serving import REQUEST_ERRORS_SQL
 from talentspark.session import run_folder
 from talentspark.sources import bundle
 from talentspark.sources.tables import read_table
@@ -199,3 +200,19 @@ SELECT feature, value, feature || '_' || value AS feature_name,
 """
 
 CLASS_COUNTS_SQL = f"SELECT contratado, count(*) AS n FROM ({TRAINING_TABLE_SQL}) GROUP BY contratado"
+
+_PAIR_CATEGORIES = [("nivel_profissional", "job"), ("nivel_academico", "job"), ("nivel_ingles", "job"),
+                    ("nivel_espanhol", "job"), ("local", "applicant"), ("pais", "job"), ("estado", "job"),
+                    ("regiao", "job")]
+
+ONE_HOT_PAIRS_SQL = f"""
+WITH c AS ({CATEGORIES_SQL}),
+v AS (SELECT * FROM score_requests WHERE len({REQUEST_ERRORS_SQL}) = 0),
+e AS (SELECT request_id, job, applicants, generate_subscripts(applicants, 1) AS i FROM v),
+p AS (SELECT request_id, CAST(i - 1 AS INTEGER) AS applicant_index, job, applicants[i] AS applicant FROM e),
+l AS ({" UNION ALL ".join(
+    f"SELECT request_id, applicant_index, '{f}' AS feature, coalesce({side}.\"{f}\", '') AS value FROM p"
+    for f, side in _PAIR_CATEGORIES)})
+SELECT l.request_id, l.applicant_index, l.feature, c.feature_name, c.column_index
+FROM l JOIN c ON c.feature = l.feature AND c.value = l.value
+"""

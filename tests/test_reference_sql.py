@@ -22,6 +22,7 @@ CASES = [
     (training.tfidf_features, training.TFIDF_SQL),
     (training.extract_skills, training.SKILLS_FOUND_SQL),
     (training.fit_categories, training.CATEGORIES_SQL),
+    (training.one_hot_encode, training.ONE_HOT_PAIRS_SQL),
     (serving.validate_requests, serving.REQUEST_VALIDATION_SQL),
     (serving.expand_requests, serving.REQUEST_PAIRS_SQL),
     (monitoring.validate_feedback, monitoring.VALID_FEEDBACK_SQL),
