@@ -11,6 +11,3 @@ def bucket_start(ts: Column, seconds: int) -> Column:
     step = seconds * 1_000_000
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(step)).cast("long") * F.lit(step))
 
-
-def shift(ts: Column, seconds: int) -> Column:
-    return F.timestamp_micros(F.unix_micros(ts) + F.lit(seconds * 1_000_000))

@@ -66,12 +66,6 @@ def load_model(spark: SparkSession, path: str) -> MatchModel:
     return model.with_coefficients([coefs[i] for i in range(model.n_features)], coefs[-1])
 
 
-def bundle_tables(spark: SparkSession, path: str):
-    """The bundle's tables as DataFrames, keyed by name."""
-    return {name: spark.read.parquet(f"{path}/{name}")
-            for name in ("vocabulary", "categories", "skills", "coefficients")}
-
-
 def model_layout(spark: SparkSession, model: MatchModel):
     """One row per feature index: its block, name and coefficient."""
     off = model.offsets()
