@@ -38,6 +38,26 @@ def side_scores(entities: DataFrame, key: str, text_col: str, model: MatchModel,
             .select(key, (F.col("score") + cat_score).alias("score"), "skills"))
 
 
+# Skill rows of the skill sets broadcast at most; beyond it the join is salted.
+SET_SKILL_BROADCAST_ROWS = 2_000_000
+SKILL_SALT_BUCKETS = 64
+
+
+def join_on_skill(job_skills: DataFrame, set_skills: DataFrame) -> DataFrame:
+    """Join job skills to skill-set skills on the skill, which has only a few distinct values.
+
+    A key with so few values would put each skill's rows into one task of a
+    shuffle join, so the set side is broadcast when its row count is within
+    the limit; otherwise jobs are spread over salt buckets and the set side
+    is replicated once per bucket.
+    """
+    if set_skills.count() <= SET_SKILL_BROADCAST_ROWS:
+        return job_skills.join(F.broadcast(set_skills), "skill")
+    salted_jobs = job_skills.withColumn("_salt", F.pmod(F.xxhash64("codigo_vaga"), F.lit(SKILL_SALT_BUCKETS)))
+    replicated = set_skills.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SKILL_SALT_BUCKETS - 1))))
+    return salted_jobs.join(replicated.withColumn("_salt", F.col("_salt").cast("long")), ["skill", "_salt"]).drop("_salt")
+
+
 def recommend_candidates(jobs: DataFrame, applicants: DataFrame, excluded: DataFrame, model: MatchModel,
                          k: int = 10) -> DataFrame:
     """Per job, the k most likely applicants outside ``excluded`` pairs.
@@ -79,7 +99,7 @@ def recommend_candidates(jobs: DataFrame, applicants: DataFrame, excluded: DataF
     prefix = (app_side.orderBy(*order).limit(max_reach)
               .withColumn("g_rank", F.row_number().over(Window.orderBy(*order)).cast("int")))
     from_prefix = (job_side.select("codigo_vaga", F.explode(F.sequence(F.lit(1), F.col("reach"))).alias("g_rank"))
-                   .join(prefix.select("g_rank", "codigo_profissional"), "g_rank")
+                   .join(F.broadcast(prefix.select("g_rank", "codigo_profissional")), "g_rank")
                    .select("codigo_vaga", "codigo_profissional"))
 
     # Per skill set, its first max_reach members, ranked within the set.
@@ -115,7 +135,7 @@ def recommend_candidates(jobs: DataFrame, applicants: DataFrame, excluded: DataF
 
     set_skills = sets.select("skill_key", F.explode("a_skills").alias("skill"))
     job_skills = job_side.select("codigo_vaga", F.explode("ov").alias("skill"))
-    shared = (job_skills.join(set_skills, "skill")
+    shared = (join_on_skill(job_skills, set_skills)
               .groupBy("codigo_vaga", "skill_key").agg(F.count(F.lit(1)).alias("shared")))
     reachable = (shared.join(sets.select("skill_key", "best_base", "n_members"), "skill_key")
                  .join(job_cols.select("codigo_vaga", "j_score", "reach"), "codigo_vaga")

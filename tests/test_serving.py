@@ -77,3 +77,12 @@ def test_backtest_totals(spark, sf001):
     row = serving.backtest(spark, sf001).first()
     assert row["predictions"] == row["hires"] + row["non_hires"]
     assert row["true_positive"] <= min(row["hires"], row["predicted_positive"])
+
+
+def test_salted_skill_join_gives_the_same_recommendations(spark, sf001, monkeypatch):
+    model = bundle.load_model(spark, common.model_path(spark, sf001))
+    jobs, applicants, hired = serving.recommendation_inputs(spark, sf001)
+    broadcast = sorted(tuple(r) for r in recommend.recommend_candidates(jobs, applicants, hired, model).collect())
+    monkeypatch.setattr(recommend, "SET_SKILL_BROADCAST_ROWS", 0)
+    salted = sorted(tuple(r) for r in recommend.recommend_candidates(jobs, applicants, hired, model).collect())
+    assert salted == broadcast
