@@ -51,3 +51,12 @@ def read_keyed_json(spark: SparkSession, path: str, record_schema: T.DataType |
                          .alias("id", "raw"))
     return (by_id.repartition("id")
             .select("id", F.from_json("raw", record_schema).alias("record")))
+
+
+def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Read JSON Lines records (one object per line) with an explicit schema; malformed lines fail the read.
+
+    Unlike a single keyed object, line-delimited files split across tasks, so
+    this is the format to use at scale.
+    """
+    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)

@@ -64,3 +64,13 @@ def test_attached_log_rewrite_is_idempotent(spark, sf001, scratch_dir):
     assert rows_of_spark(again.select(*logs.LOG_COLUMNS)) == rows_of_spark(once)
     changed = once.join(raw.select("id", "input_features_job"), "id").count()
     assert changed == raw.count()
+
+
+def test_json_lines_records_are_read_with_their_schema(spark, scratch_dir):
+    # Made-up job records, one JSON object per line.
+    path = os.path.join(scratch_dir, "jobs.jsonl")
+    with open(path, "w", encoding="utf-8") as handle:
+        handle.write(json.dumps({"codigo_vaga": "0007", "titulo": "Dev"}) + "\n")
+        handle.write(json.dumps({"codigo_vaga": "0008", "titulo": None}) + "\n")
+    rows = files.read_json_lines(spark, path, "codigo_vaga string, titulo string").collect()
+    assert sorted(tuple(r) for r in rows) == [("0007", "Dev"), ("0008", None)]
