@@ -13,6 +13,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from talentspark.functions.timeutil import utc_date
+
 PAIR = ["codigo_vaga", "codigo_profissional"]
 FEEDBACK_FIELDS = ["codigo_vaga", "codigo_profissional", "was_hired"]
 FEEDBACK_COLUMNS = ["feedback_id", "feedback_ts", "codigo_vaga", "codigo_profissional", "was_hired"]
@@ -53,8 +55,8 @@ def feedback_targets(logs: DataFrame, feedback: DataFrame) -> DataFrame:
     """
     pairs = feedback.select(*PAIR).distinct()
     scores = (logs.select("id", "timestamp", *PAIR).join(pairs, PAIR, "left_semi")
-              .withColumn("_day", F.to_date("timestamp")))
-    messages = feedback.select(*FEEDBACK_COLUMNS).withColumn("_day", F.to_date("feedback_ts"))
+              .withColumn("_day", utc_date(F.col("timestamp"))))
+    messages = feedback.select(*FEEDBACK_COLUMNS).withColumn("_day", utc_date(F.col("feedback_ts")))
 
     same_day = (scores.select(*PAIR, "_day", F.col("timestamp").alias("_ts"), F.lit(0).alias("_kind"),
                               F.col("id").alias("_log_id"), F.lit(None).cast("long").alias("feedback_id"))
@@ -135,7 +137,7 @@ def scan_log_window(logs: DataFrame, start: datetime, end: datetime) -> DataFram
 
 def approx_distinct_applicants(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per job and UTC day: exact score count and a HyperLogLog++ distinct-applicant estimate."""
-    return (logs.groupBy("codigo_vaga", F.to_date("timestamp").alias("day"))
+    return (logs.groupBy("codigo_vaga", utc_date(F.col("timestamp")).alias("day"))
             .agg(F.count(F.lit(1)).alias("n_scores"),
                  F.approx_count_distinct("codigo_profissional", rsd).alias("applicants"))
             .select("codigo_vaga", "day", F.col("n_scores").cast("long"),

@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from talentspark.functions.timeutil import utc_date
 from talentspark.operators import drift, evaluate, logs
 from talentspark.session import run_folder
 from talentspark.sources.tables import read_table
@@ -48,7 +49,7 @@ def attach_feedback(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def store_attached_log(attached: DataFrame, path: str) -> None:
     """Write an attached log partitioned by the UTC date of its scores."""
-    (attached.withColumn("date", F.to_date("timestamp"))
+    (attached.withColumn("date", utc_date(F.col("timestamp")))
      .write.mode("overwrite").partitionBy("date").parquet(path))
 
 
@@ -134,7 +135,7 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = attached_log(spark, data_dir).select(
-        F.to_date("timestamp").alias("day"), F.col("predicted_probability").alias("score"),
+        utc_date(F.col("timestamp")).alias("day"), F.col("predicted_probability").alias("score"),
         F.col("actual_outcome").cast("int").alias("label"))
     return evaluate.quality_by_group(scored, ["day"]).select(
         "day", "n_scored", "n_labelled", "precision", "recall", "f1", "accuracy")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentspark.functions.text import blank_if_null, combined_text
+from talentspark.functions.timeutil import utc_date
 from talentspark.operators import prepare, recommend, requests as req
 from talentspark.operators.model import score_rows
 from talentspark.plans import common
@@ -34,7 +35,7 @@ def rank_and_log(spark: SparkSession, requests: DataFrame, model_dir: str, out_d
     ranked = req.rank_requests(requests, model)
     ranked.write.mode("overwrite").parquet(f"{out_dir}/ranked_full")
     stored = spark.read.parquet(f"{out_dir}/ranked_full")
-    (req.prediction_log_rows(stored).withColumn("date", F.to_date("timestamp"))
+    (req.prediction_log_rows(stored).withColumn("date", utc_date(F.col("timestamp")))
      .write.mode("overwrite").partitionBy("date").parquet(f"{out_dir}/prediction_log"))
     return stored.select(*req.RANKED_COLUMNS)
 

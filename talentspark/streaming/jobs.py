@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentspark.functions.timeutil import bucket_start
+from talentspark.functions.timeutil import bucket_start, utc_date
 from talentspark.operators import drift, logs, telemetry
 from talentspark.operators import requests as req
 from talentspark.session import run_folder
@@ -79,7 +79,7 @@ def scoring_handler(spark: SparkSession, model_dir: str, out_dir: str) -> Callab
         ranked = req.rank_requests(batch, model)
         ranked.write.mode("overwrite").parquet(f"{target}/ranked_full")
         stored = spark.read.parquet(f"{target}/ranked_full")
-        (req.prediction_log_rows(stored).withColumn("date", F.to_date("timestamp"))
+        (req.prediction_log_rows(stored).withColumn("date", utc_date(F.col("timestamp")))
          .write.mode("overwrite").parquet(f"{target}/prediction_log"))
     return handle
 
