@@ -66,3 +66,22 @@ def test_training_table_matches_reference_sql(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(rows_of_spark(common.training_table(spark, data_dir)),
                      rows_of_duck(duck(data_dir), preparation.TRAINING_TABLE_SQL))
+
+
+@pytest.mark.parametrize("job,sql", [
+    (monitoring.daily_model_quality, monitoring.DAILY_MODEL_QUALITY_SQL),
+    (monitoring.approx_distinct_applicants, None),
+    (monitoring.categorical_drift, monitoring.CATEGORICAL_DRIFT_SQL),
+    (telemetry.event_rate, telemetry.EVENT_RATE_SQL),
+    (monitoring.scan_log_window, monitoring.LOG_WINDOW_SQL),
+], ids=["daily_model_quality", "approx_distinct_applicants", "categorical_drift", "event_rate", "scan_log_window"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, job, sql):
+    utc_rows = rows_of_spark(job(spark, sf001))
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        local_rows = rows_of_spark(job(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert local_rows == utc_rows
+    if sql:
+        assert_same_rows(utc_rows, rows_of_duck(duck(sf001), sql))
