@@ -248,19 +248,24 @@ def train_logistic_regression(vectors: DataFrame, model: MatchModel, label: str
 
     MLlib minimises the weighted mean loss plus ``regParam/2 ||beta||^2``, so
     ``regParam = 1 / sum(w)`` gives the same optimum.  Features are not
-    standardised.  Each L-BFGS pass is one Spark job over the instances MLlib
-    persists itself, laid out in partitions of about ``rows_per_partition``
-    rows: enough tasks for a large table, no swarm of near-empty ones for a
-    small one.  ``total_weight`` and ``n_rows`` save a pass when known.
+    standardised.  The vectors are built and cached once; each L-BFGS pass
+    is one Spark job over them, laid out in partitions of about
+    ``rows_per_partition`` rows: enough tasks for a large table, no swarm of
+    near-empty ones for a small one.  ``total_weight`` and ``n_rows`` save a
+    pass when known.
     """
     if total_weight is None or n_rows is None:
         stats = vectors.agg(F.sum(weight).alias("w"), F.count(F.lit(1)).alias("n")).first()
         total_weight, n_rows = stats["w"], stats["n"]
     n_parts = max(1, -(-n_rows // rows_per_partition))
+    # Feature vectors are costly to rebuild (tokenising, counting); build them once.
+    vectors = vectors.cache()
+    vectors.count()
     lr = LogisticRegression(featuresCol="features", labelCol="_label", weightCol=weight,
                             regParam=1.0 / total_weight, elasticNetParam=0.0, standardization=False,
                             fitIntercept=True, maxIter=max_iter, tol=tol, family="binomial")
     fitted = lr.fit(vectors.repartition(n_parts).withColumn("_label", F.col(label).cast("double")))
+    vectors.unpersist()
     return model.with_coefficients(fitted.coefficients.toArray().tolist(), fitted.intercept)
 
 
