@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from talentspark.operators import drift, logs
@@ -90,12 +91,25 @@ def test_latency_quantiles_are_values_of_rank_within_one_percent(spark, sf001):
             assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
 
 
-def test_distinct_applicant_estimates_are_within_five_percent(spark, sf001):
-    approx = monitoring.approx_distinct_applicants(spark, sf001)
-    exact = (monitoring.prediction_logs(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_distinct_applicant_estimates_are_within_five_percent(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    approx = monitoring.approx_distinct_applicants(spark, data_dir)
+    exact = (monitoring.prediction_logs(spark, data_dir)
              .groupBy("codigo_vaga", F.to_date("timestamp").alias("day"))
              .agg(F.countDistinct("codigo_profissional").alias("exact")))
     joined = approx.join(exact, ["codigo_vaga", "day"]).collect()
     assert len(joined) == approx.count()
     assert all(abs(r["applicants"] - r["exact"]) <= 0.05 * r["exact"] and r["applicants"] <= r["n_scores"]
                for r in joined)
+
+
+def test_large_groups_keep_the_sketch(spark):
+    # Made-up log: one job-day group with 3000 distinct applicants, one with 3.
+    from talentspark.operators import logs as log_ops
+    rows = [(i, ts(10, 0), "V1", f"A{i}", 0.5, None, "{}", "{}") for i in range(3000)]
+    rows += [(10_000 + i, ts(11, 0), "V2", f"B{i % 3}", 0.5, None, "{}", "{}") for i in range(9)]
+    out = {r["codigo_vaga"]: r for r in log_ops.approx_distinct_applicants(
+        spark.createDataFrame(rows, PREDICTION_LOGS)).collect()}
+    assert out["V2"]["applicants"] == 3 and out["V2"]["n_scores"] == 9
+    assert abs(out["V1"]["applicants"] - 3000) <= 0.05 * 3000
