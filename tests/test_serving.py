@@ -86,3 +86,16 @@ def test_salted_skill_join_gives_the_same_recommendations(spark, sf001, monkeypa
     monkeypatch.setattr(recommend, "SET_SKILL_BROADCAST_ROWS", 0)
     salted = sorted(tuple(r) for r in recommend.recommend_candidates(jobs, applicants, hired, model).collect())
     assert salted == broadcast
+
+
+def test_backtest_counts_equal_a_plain_join(spark, sf001):
+    from talentspark.plans import preparation
+    from tests.support import duck
+    sql = f"""
+    SELECT count(*) AS predictions,
+           count(*) FILTER (WHERE situacao_candidado IN ({preparation.sql_list(preparation.prepare.HIRED_STATUSES)})) AS hires
+    FROM ({preparation.JOINED_APPLICATIONS_SQL}) WHERE applicant_found AND job_found
+    """
+    predictions, hires = duck(sf001).execute(sql).fetchone()
+    row = serving.backtest(spark, sf001).first()
+    assert (row["predictions"], row["hires"], row["non_hires"]) == (predictions, hires, predictions - hires)
