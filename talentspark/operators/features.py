@@ -189,7 +189,7 @@ def fit_categories(training: DataFrame, features: Sequence[str] = CATEGORICAL_FE
 
 def one_hot_encode(rows: DataFrame, key: Sequence[str], categories: DataFrame) -> DataFrame:
     """Indicators of each row's categories that were seen in the fit; unseen values give none."""
-    features = [r for r in present_categoricals(rows)]
+    features = present_categoricals(rows)
     fitted = categories.select("feature", "value", "feature_name", "column_index")
     return (unpivot_categories(rows, key, features)
             .join(fitted, ["feature", "value"])

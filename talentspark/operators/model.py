@@ -92,7 +92,7 @@ def stratified_split(rows: DataFrame, label: str = "contratado", test_share: flo
 
     out_cols = [*key, label]
     whole = placed.select(*out_cols, "_group", "_bucket",
-                          F.when(F.col("_offset") + F.lit(0) >= F.col("_quota"), "train")
+                          F.when(F.col("_offset") >= F.col("_quota"), "train")
                           .otherwise("test").alias("_whole"),
                           "_offset", "_quota", "_h")
     if straddle_df is None:
