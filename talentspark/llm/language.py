@@ -25,7 +25,9 @@ SAMPLE_DOCUMENTS = 300
 SAMPLE_CHARS = 4000
 REFERENCE_CHARS = 40_000
 # Words whose counts a task remembers at a time.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 1_000_000
+# Room for the number of pieces of a whole text.
+COUNT_BITS = 40
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -113,28 +115,33 @@ class Identifier:
     def __getstate__(self):
         return {"references": self.references, "automata": None, "known": {}}
 
-    def _pieces(self, word: str) -> np.ndarray | None:
+    def _learn(self, words: set[str]) -> None:
+        """Remember the number of pieces per language of new words, side by side in one whole number."""
         if self.automata is None:
             self.automata = [SuffixAutomaton(text) for text in self.references.values()]
-        if len(self.known) >= REMEMBERED_WORDS:
-            self.known.clear()
-        letters = any(map(str.isalpha, word))
-        self.known[word] = found = tuple(a.phrases(f" {word} ") for a in self.automata) if letters else None
-        return found
+        for word in words:
+            pieces = 0
+            if any(map(str.isalpha, word)):
+                for automaton in self.automata:
+                    pieces = pieces << COUNT_BITS | automaton.phrases(f" {word} ")
+            self.known[word] = pieces
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and how clearly it wins: 0.5 for a tie, near 1 if the runner-up needs far more pieces."""
-        known, found = self.known, []
-        for word in _WORD.findall((text or "").lower()):
-            pieces = known.get(word, 0)
-            if pieces == 0:
-                pieces = self._pieces(word)
-            if pieces is not None:
-                found.append(pieces)
-        if not found or not self.references:
+        words = _WORD.findall((text or "").lower())
+        try:
+            pieces = sum(map(self.known.__getitem__, words))
+        except KeyError:
+            if len(self.known) >= REMEMBERED_WORDS:
+                self.known.clear()
+            self._learn(set(words).difference(self.known))
+            pieces = sum(map(self.known.__getitem__, words))
+        if not pieces:
             return UNDETERMINED, 0.0
+        shifts = range(COUNT_BITS * (len(self.references) - 1), -1, -COUNT_BITS)
         # A piece of a larger reference takes more bits to name.
-        total = [sum(c) * np.log2(len(r) + 1) for c, r in zip(zip(*found), self.references.values())]
+        total = [(pieces >> shift & (1 << COUNT_BITS) - 1) * np.log2(len(reference) + 1)
+                 for shift, reference in zip(shifts, self.references.values())]
         best = int(np.argmin(total))
         others = total[:best] + total[best + 1:]
         return list(self.references)[best], float(min(others) / (min(others) + total[best])) if others else 1.0
