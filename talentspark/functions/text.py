@@ -36,8 +36,7 @@ def combined_text(parts: Sequence[Column | str]) -> Column:
 def tokenize(text: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:
     """Lower-case word tokens in text order, repeats kept, stop words removed."""
     tokens = F.regexp_extract_all(F.lower(blank_if_null(text)), F.lit(TOKEN_PATTERN), 0)
-    stop = F.array(*[F.lit(w) for w in sorted(set(stop_words))])
-    return F.filter(tokens, lambda t: ~F.array_contains(stop, t))
+    return F.filter(tokens, lambda t: ~t.isin(sorted(set(stop_words))))
 
 
 def skills_array(skills: Sequence[str] = SKILLS) -> Column:

@@ -135,28 +135,13 @@ def scan_log_window(logs: DataFrame, start: datetime, end: datetime) -> DataFram
     return logs.filter(cond)
 
 
-# Groups the sketch estimates below this many distinct applicants are counted exactly.
-EXACT_DISTINCT_BELOW = 2000
-
-
-def approx_distinct_applicants(logs: DataFrame, rsd: float = 0.01,
-                               exact_below: int = EXACT_DISTINCT_BELOW) -> DataFrame:
+def approx_distinct_applicants(logs: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Per job and UTC day: exact score count and distinct applicants within 5 %.
 
-    A HyperLogLog++ sketch per group gives about 1 % relative error on large
-    groups, but on a group of a few applicants being off by one is already
-    more than 5 %.  So groups the sketch puts below ``exact_below`` are
-    counted exactly (their distinct applicants are few by construction, so no
-    large group is deduplicated in one task) and larger ones keep the sketch.
+    A theta sketch is exact up to ``2 ** sketch_bits`` applicants per group and
+    within about 2 % beyond, and groups are sketched before they are shuffled.
     """
-    keyed = logs.select("codigo_vaga", utc_date(F.col("timestamp")).alias("day"), "codigo_profissional")
-    sketch = (keyed.groupBy("codigo_vaga", "day")
-              .agg(F.count(F.lit(1)).alias("n_scores"),
-                   F.approx_count_distinct("codigo_profissional", rsd).alias("estimate")))
-    small = sketch.filter(F.col("estimate") < exact_below).select("codigo_vaga", "day")
-    exact = (keyed.join(small, ["codigo_vaga", "day"], "left_semi")
-             .distinct()
-             .groupBy("codigo_vaga", "day").agg(F.count(F.lit(1)).alias("exact")))
-    return (sketch.join(exact, ["codigo_vaga", "day"], "left")
-            .select("codigo_vaga", "day", F.col("n_scores").cast("long"),
-                    F.coalesce(F.col("exact"), F.least("estimate", "n_scores")).cast("long").alias("applicants")))
+    return (logs.groupBy("codigo_vaga", utc_date(F.col("timestamp")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("n_scores"),
+                 F.theta_sketch_estimate(F.theta_sketch_agg("codigo_profissional", F.lit(sketch_bits))).alias("applicants"))
+            .select("codigo_vaga", "day", F.col("n_scores").cast("long"), F.col("applicants").cast("long")))

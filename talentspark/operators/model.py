@@ -242,30 +242,25 @@ def feature_vectors(rows: DataFrame, model: MatchModel, output: str = "features"
 
 def train_logistic_regression(vectors: DataFrame, model: MatchModel, label: str = "contratado",
                               weight: str = "weight", max_iter: int = 1000, tol: float = 1e-6,
-                              rows_per_partition: int = 200_000, total_weight: float | None = None,
-                              n_rows: int | None = None) -> MatchModel:
+                              total_weight: float | None = None) -> MatchModel:
     """Fit ``sum_i w_i log(1 + exp(-y_i z_i)) + 0.5 ||beta||^2`` (C = 1, intercept free).
 
     MLlib minimises the weighted mean loss plus ``regParam/2 ||beta||^2``, so
     ``regParam = 1 / sum(w)`` gives the same optimum.  Features are not
-    standardised.  The vectors are built and cached once; each L-BFGS pass
-    is one Spark job over them, laid out in partitions of about
-    ``rows_per_partition`` rows: enough tasks for a large table, no swarm of
-    near-empty ones for a small one.  ``total_weight`` and ``n_rows`` save a
-    pass when known.
+    standardised.  Only label, weight and vector are cached, once, and every
+    L-BFGS pass is one Spark job over them with a few tasks per core.
+    ``total_weight`` saves a pass when known.
     """
-    if total_weight is None or n_rows is None:
-        stats = vectors.agg(F.sum(weight).alias("w"), F.count(F.lit(1)).alias("n")).first()
-        total_weight, n_rows = stats["w"], stats["n"]
-    n_parts = max(1, -(-n_rows // rows_per_partition))
+    if total_weight is None:
+        total_weight = vectors.agg(F.sum(weight)).first()[0]
     # Feature vectors are costly to rebuild (tokenising, counting); build them once.
-    vectors = vectors.cache()
-    vectors.count()
-    lr = LogisticRegression(featuresCol="features", labelCol="_label", weightCol=weight,
+    narrow = vectors.select(F.col(label).cast("double").alias("_label"), F.col(weight).cast("double").alias("_weight"), "features")
+    narrow = narrow.repartition(vectors.sparkSession.sparkContext.defaultParallelism).cache()
+    lr = LogisticRegression(featuresCol="features", labelCol="_label", weightCol="_weight",
                             regParam=1.0 / total_weight, elasticNetParam=0.0, standardization=False,
                             fitIntercept=True, maxIter=max_iter, tol=tol, family="binomial")
-    fitted = lr.fit(vectors.repartition(n_parts).withColumn("_label", F.col(label).cast("double")))
-    vectors.unpersist()
+    fitted = lr.fit(narrow)
+    narrow.unpersist()
     return model.with_coefficients(fitted.coefficients.toArray().tolist(), fitted.intercept)
 
 

@@ -109,7 +109,9 @@ def flatten_applicants(applicants: DataFrame) -> DataFrame:
 
 def posting_is_object(body: Column) -> Column:
     """True when ``body`` is one complete JSON object."""
-    return F.json_object_keys(body).isNotNull() & body.rlike(r"\}\s*$")
+    # Inside brackets, an object followed by more text is no longer a list of one element.
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.json_object_keys(body).isNotNull() & F.coalesce(alone, F.lit(False))
 
 
 def job_posting_quarantine(postings: DataFrame) -> DataFrame:

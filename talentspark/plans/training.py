@@ -90,8 +90,7 @@ def fit_match_model(spark: SparkSession, data_dir: str, out_dir: str | None = No
     counts = weights.collect()
     vectors = mdl.feature_vectors(train_rows, layout)
     fitted = mdl.train_logistic_regression(vectors, layout, max_iter=max_iter,
-                                           total_weight=sum(r["n_rows"] * r["weight"] for r in counts),
-                                           n_rows=sum(r["n_rows"] for r in counts))
+                                           total_weight=sum(r["n_rows"] * r["weight"] for r in counts))
     bundle.save_model(spark, fitted, f"{out_dir}/bundle")
 
     test_rows = training.join(split.filter(F.col("split") == "test").select(*ROW_KEY), ROW_KEY, "left_semi")

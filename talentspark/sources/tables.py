@@ -128,10 +128,11 @@ def read_stream_table(spark: SparkSession, data_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one table as a file stream with its explicit schema.
 
-    New files named like the table that land in ``data_dir`` are picked up
-    in arrival order.
+    The table may be a single file or a folder of part files.  New files in
+    that folder, or new ones beside it named like the table, are picked up in
+    arrival order.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir.rstrip("/"))
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")

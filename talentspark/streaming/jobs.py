@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentspark.functions.timeutil import bucket_start, utc_date
@@ -34,7 +35,7 @@ def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """Union of all batch folders under ``root`` (empty with ``schema`` before the first)."""
     try:
         return spark.read.parquet(root)
-    except Exception as error:  # no batch written yet
+    except AnalysisException as error:  # no batch written yet
         if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
             return spark.createDataFrame([], schema)
         raise
@@ -99,44 +100,28 @@ def stream_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 FEEDBACK_SCHEMA = ("feedback_id long, feedback_ts timestamp, codigo_vaga string, "
                    "codigo_profissional string, was_hired boolean, batch_id int")
-OUTCOME_SCHEMA = "target_id long, new_outcome boolean, codigo_vaga string, codigo_profissional string, batch_id int"
 
 
-def feedback_handler(spark: SparkSession, prediction_logs: DataFrame, out_dir: str) -> Callable[[DataFrame, int], None]:
-    """Store valid messages, then recompute the outcomes of the pairs they name.
-
-    A pair's outcomes depend on all its messages, so the recomputation reads
-    every stored message of the affected pairs; redeliveries are removed by
-    message id, so a copy is applied once.
-    """
+def feedback_handler(out_dir: str) -> Callable[[DataFrame, int], None]:
+    """Store the valid messages of a batch."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         logs.validate_feedback(batch).write.mode("overwrite").parquet(batch_path(f"{out_dir}/messages", batch_id))
-        stored = read_batches(spark, f"{out_dir}/messages", FEEDBACK_SCHEMA).filter(F.col("batch_id") <= batch_id)
-        pairs = spark.read.parquet(batch_path(f"{out_dir}/messages", batch_id)).select(*logs.PAIR).distinct()
-        messages = logs.deduplicate_feedback(stored.join(pairs, logs.PAIR, "left_semi")).select(*logs.FEEDBACK_COLUMNS)
-        updates = logs.outcome_updates(logs.feedback_targets(prediction_logs, messages))
-        pair_of = prediction_logs.select(F.col("id").alias("target_id"), *logs.PAIR)
-        (updates.join(pair_of, "target_id").write.mode("overwrite")
-         .parquet(batch_path(f"{out_dir}/outcomes", batch_id)))
     return handle
 
 
-def feedback_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current outcome updates: per pair, those of the latest batch that recomputed it."""
-    outcomes = read_batches(spark, f"{out_dir}/outcomes", OUTCOME_SCHEMA)
-    messages = read_batches(spark, f"{out_dir}/messages", FEEDBACK_SCHEMA)
-    latest = messages.groupBy(*logs.PAIR).agg(F.max("batch_id").alias("batch_id"))
-    return outcomes.join(latest, [*logs.PAIR, "batch_id"]).select("target_id", "new_outcome")
-
-
 def stream_feedback(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Apply hiring feedback to the prediction log continuously, redeliveries included."""
+    """Apply hiring feedback to the prediction log continuously, redeliveries included.
+
+    The stream keeps the messages; the log's outcomes follow from all messages
+    and scores there are when it is read.  So a message that comes before its
+    pair's score is applied as soon as the score is logged.
+    """
     out_dir = out_dir or run_folder(spark, "stream_feedback")
-    prediction_logs = read_table(spark, data_dir, "prediction_logs")
     run_available(read_stream_table(spark, data_dir, "hire_feedback", max_files_per_trigger),
-                  feedback_handler(spark, prediction_logs, out_dir), f"{out_dir}/checkpoint")
-    attached = logs.apply_outcomes(prediction_logs, feedback_outcomes(spark, out_dir))
+                  feedback_handler(out_dir), f"{out_dir}/checkpoint")
+    messages = logs.deduplicate_feedback(read_batches(spark, f"{out_dir}/messages", FEEDBACK_SCHEMA).drop("batch_id"))
+    attached = logs.attach_feedback(read_table(spark, data_dir, "prediction_logs"), messages.select(*logs.FEEDBACK_COLUMNS))
     return attached.select("id", "codigo_vaga", "codigo_profissional", "actual_outcome")
 
 
@@ -146,48 +131,64 @@ LOG_STORE_SCHEMA = ("id long, timestamp timestamp, codigo_vaga string, codigo_pr
                     "predicted_probability double, actual_outcome boolean, batch_id int")
 
 
-def drift_handler(spark: SparkSession, feedback: DataFrame, out_dir: str) -> Callable[[DataFrame, int], None]:
-    """Store the batch's log rows, then recompute the report of every tick they can change.
+def refresh_drift(stored: DataFrame, changed: DataFrame, feedback: DataFrame, out_dir: str) -> None:
+    """Recompute the report of every tick that rows logged at the ``changed`` times count in.
 
-    A row changes the ticks whose periods hold its bucket; by changing which
-    score a message labels it can also change the outcome of earlier rows of
-    its pair, so the ticks of those rows are recomputed too.  Rows of a tick
-    are replaced whole (dynamic partition overwrite on ``window_end``).
+    Only log rows of those ticks' buckets are read again.  Rows of a tick are
+    replaced whole (dynamic partition overwrite on ``window_end``).
     """
     step = drift.STEP_S
     reach = (drift.RECENT_S + drift.BASELINE_S) // step
 
+    def shifted(time: str, steps: Column, name: str) -> Column:
+        return F.timestamp_micros(F.unix_micros(time) + steps * F.lit(step * 1_000_000)).alias(name)
+
+    steps = F.explode(F.sequence(F.lit(1), F.lit(reach))).alias("k")
+    ticks = (changed.select(bucket_start(F.col("timestamp"), step).alias("bucket")).distinct()
+             .select("bucket", steps).select(shifted("bucket", F.col("k"), "window_end")).distinct())
+    buckets = ticks.select("window_end", steps).select(shifted("window_end", -F.col("k"), "bucket")).distinct()
+    window = (stored.withColumn("bucket", bucket_start(F.col("timestamp"), step))
+              .join(buckets, "bucket", "left_semi").drop("bucket"))
+    # Outcomes of the window's rows depend on their pairs' whole history, and only on it.
+    history = stored.join(window.select(*logs.PAIR).distinct(), logs.PAIR, "left_semi")
+    attached = logs.attach_feedback(history, feedback).join(window.select("id"), "id", "left_semi")
+    report = drift.drift_report(drift.resolve_log_features(window), attached).join(ticks, "window_end", "left_semi")
+    drift.write_drift_metrics(report, f"{out_dir}/metrics")
+
+
+def drift_handler(spark: SparkSession, feedback: DataFrame, out_dir: str) -> Callable[[DataFrame, int], None]:
+    """Store the batch's log rows, then refresh every tick they can change.
+
+    By changing which score a message labels, a row can also change the
+    outcome of earlier rows of its pair, so the ticks of those rows count too.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(batch_path(f"{out_dir}/logs", batch_id))
-        new_rows = spark.read.parquet(batch_path(f"{out_dir}/logs", batch_id))
+        pairs = spark.read.parquet(batch_path(f"{out_dir}/logs", batch_id)).select(*logs.PAIR).distinct()
         stored = read_batches(spark, f"{out_dir}/logs", LOG_STORE_SCHEMA).filter(F.col("batch_id") <= batch_id) \
             .drop("batch_id")
-        pairs = new_rows.select(*logs.PAIR).distinct()
-        touched = stored.join(pairs, logs.PAIR, "left_semi").select("timestamp")
-        ticks = (new_rows.select("timestamp").unionByName(touched)
-                 .select(bucket_start(F.col("timestamp"), step).alias("bucket")).distinct()
-                 .select(F.explode(F.sequence(F.lit(1), F.lit(reach))).alias("k"), "bucket")
-                 .select(F.timestamp_micros(F.unix_micros("bucket") + F.col("k") * F.lit(step * 1_000_000))
-                         .alias("window_end")).distinct())
-        lo_hi = ticks.agg(F.min("window_end").alias("lo"), F.max("window_end").alias("hi")).first()
-        if lo_hi["lo"] is None:
-            return
-        span_start = F.timestamp_micros(F.unix_micros(F.lit(lo_hi["lo"])) - F.lit(reach * step * 1_000_000))
-        window = stored.filter((F.col("timestamp") >= span_start) & (F.col("timestamp") < F.lit(lo_hi["hi"])))
-        resolved = drift.resolve_log_features(window)
-        # Outcomes of the window's rows depend on their pairs' whole history, and only on it.
-        history = stored.join(window.select(*logs.PAIR).distinct(), logs.PAIR, "left_semi")
-        attached = logs.attach_feedback(history, feedback).join(window.select("id"), "id", "left_semi")
-        report = drift.drift_report(resolved, attached).join(F.broadcast(ticks), "window_end", "left_semi")
-        drift.write_drift_metrics(report, f"{out_dir}/metrics")
+        refresh_drift(stored, stored.join(pairs, logs.PAIR, "left_semi"), feedback, out_dir)
     return handle
 
 
+def apply_new_feedback(spark: SparkSession, feedback: DataFrame, out_dir: str) -> None:
+    """Refresh the ticks whose outcomes change through messages that came since the last run."""
+    seen = read_batches(spark, f"{out_dir}/feedback", "feedback_id long, batch_id int")
+    new = feedback.join(seen, "feedback_id", "left_anti")
+    stored = read_batches(spark, f"{out_dir}/logs", LOG_STORE_SCHEMA).drop("batch_id")
+    touched = stored.join(new.select(*logs.PAIR).distinct(), logs.PAIR, "left_semi")
+    if not touched.isEmpty():
+        refresh_drift(stored, touched, feedback, out_dir)
+    run = (seen.agg(F.max("batch_id")).first()[0] or 0) + 1
+    new.select("feedback_id").write.mode("overwrite").parquet(batch_path(f"{out_dir}/feedback", run))
+
+
 def stream_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Emit the drift report from the prediction log read as a stream, late rows included."""
+    """Emit the drift report from the prediction log read as a stream, late rows and late feedback included."""
     out_dir = out_dir or run_folder(spark, "stream_drift")
     feedback = logs.validate_feedback(read_table(spark, data_dir, "hire_feedback"))
+    apply_new_feedback(spark, feedback, out_dir)
     run_available(read_stream_table(spark, data_dir, "prediction_logs", max_files_per_trigger), drift_handler(spark, feedback, out_dir),
                   f"{out_dir}/checkpoint")
     return read_batches(spark, f"{out_dir}/metrics",
