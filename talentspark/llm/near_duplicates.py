@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from talentspark.llm.tables import connected, corpus_table, keep
 from talentspark.llm.words import mix, shingles, text_bytes, split_words, word_slices
@@ -28,6 +28,8 @@ SIMILARITY = 0.8
 # 18 bands of 5 places find a pair of similarity 0.8 with probability 0.9992, and closer pairs more surely.
 BANDS = 18
 BAND_PLACES = 5
+# Texts of a bucket that all its others are compared with in one round.
+HUBS = 3
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _ELEMENT_BITS = 44
@@ -160,9 +162,9 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     row repeats in the result, and other columns of ``docs`` are ignored.
 
     Equal texts are reduced to one before candidates are sought.  In every
-    band bucket the texts are compared with the most connected one, its hub,
-    then those outside the hub's group with a hub of their own, and so on
-    until a round adds no link.  Work per round is linear in the bucket sizes.
+    band bucket the texts are compared with the most connected ones, its hubs,
+    then those outside the hubs' groups get hubs of their own, and so on until
+    a round adds no link.  Work per round is linear in the bucket sizes.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null")
     id_type = rows.schema["id"].dataType.simpleString()
@@ -178,13 +180,13 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     members = keep(members.drop("size").join(known, ["text_key", "id"]), "near-duplicates/members")
     bodies = keep(rows.join(known.select("id").distinct(), "id").dropDuplicates(["id"]), "near-duplicates/texts")
 
-    links, labels, waiting = None, None, members.withColumn("root", F.col("id"))
-    tested = None
+    links, labels, tested, waiting = None, None, None, members.withColumn("root", F.col("id"))
     while True:
-        hubs = waiting.groupBy("bucket").agg(F.max(F.struct("reach", "id", "root")).alias("hub"))
-        pairs = members.select("bucket", "id") if labels is None else _labelled(members, labels).select("bucket", "id", "root")
-        pairs = pairs.join(hubs.select("bucket", F.col("hub.id").alias("hub"), F.col("hub.root").alias("hub_root")), "bucket")
-        pairs = pairs.where("id <> hub" if labels is None else "root <> hub_root").select("id", "hub").distinct()
+        order = Window.partitionBy("bucket").orderBy(F.desc("reach"), "id")
+        hubs = waiting.withColumn("place", F.row_number().over(order)).where(F.col("place") <= HUBS).select(
+            "bucket", F.col("id").alias("hub"), F.col("root").alias("hub_root"))
+        current = members.withColumn("root", F.col("id")) if labels is None else _labelled(members, labels)
+        pairs = current.join(hubs, "bucket").where("root <> hub_root").select("id", "hub").distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["id", "hub"], "left_anti")
         pairs = keep(pairs, "near-duplicates/pairs")
@@ -195,13 +197,12 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
         if labels is not None and found.isEmpty():
             break
         links = found if links is None else links.union(found)
-        labels = keep(connected(links.select(F.col("id").alias("a"), F.col("hub").alias("b")), "near-duplicates/groups"),
-                      "near-duplicates/labels")
-        # Left for the next round: what lies outside the group of the bucket's hub.
-        hubs = hubs.select("bucket", F.col("hub.id").alias("node")).join(labels, "node", "left").select(
-            "bucket", F.coalesce("root", "node").alias("hub_root"))
-        waiting = keep(_labelled(waiting.drop("root"), labels).join(hubs, "bucket").where("root <> hub_root").drop("hub_root"),
-                       "near-duplicates/waiting")
+        labels = connected(links.select(F.col("id").alias("a"), F.col("hub").alias("b")), "near-duplicates/groups")
+        # Left for the next round: what lies outside the groups of the bucket's hubs.
+        hubs = hubs.select("bucket", F.col("hub").alias("id"))
+        waiting = keep(_labelled(waiting.drop("root"), labels).join(
+            _labelled(hubs, labels).select("bucket", "root").distinct(), ["bucket", "root"], "left_anti")
+            .select("bucket", "id", "reach", "root"), "near-duplicates/waiting")
         if waiting.isEmpty():
             break
     return _classes(signed, texts, labels)
