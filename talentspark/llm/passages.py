@@ -15,6 +15,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from talentspark.llm.tables import corpus_table, keep
@@ -44,7 +45,7 @@ def _bucket_windows(window: int, buckets: int):
                 ids = np.asarray(batch.column("id").slice(i, j - i).cast(pa.int64()))
                 owners = np.repeat(ids, np.diff(offsets))
                 settled = repeated(hashes, np.zeros(0))
-                rows = [(-1, int(ids[k]), np.packbits(settled[offsets[k]:offsets[k + 1]]).tobytes(), None)
+                rows = [(int(ids[k]) % buckets, int(ids[k]), np.packbits(settled[offsets[k]:offsets[k + 1]]).tobytes(), None)
                         for k in np.flatnonzero(np.add.reduceat(np.append(settled, False), offsets[:-1]) * (np.diff(offsets) > 0))]
                 hashes, owners = hashes[~settled], owners[~settled]
                 bucket = (hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
@@ -62,17 +63,22 @@ def _bucket_windows(window: int, buckets: int):
     return run
 
 
-def _earlier_elsewhere(group: pa.Table) -> pa.Table:
-    """The fingerprints of one bucket that an earlier document has too, by document."""
-    hashes = np.concatenate([np.frombuffer(data, np.uint64) for data in group.column("data").to_pylist()])
-    runs = np.concatenate([np.frombuffer(data, np.int64).reshape(-1, 2) for data in group.column("owners").to_pylist()])
+def _settle_bucket(group: pa.Table) -> pa.Table:
+    """By document, the fingerprints of a bucket that an earlier document has too; what is settled passes through."""
+    settled = group.filter(pc.is_valid(group.column("id")))
+    group = group.filter(pc.is_null(group.column("id")))
+    hashes = np.frombuffer(b"".join(group.column("data").to_pylist()), np.uint64)
+    runs = np.frombuffer(b"".join(group.column("owners").to_pylist()), np.int64).reshape(-1, 2)
     owners = np.repeat(runs[:, 0], runs[:, 1])
     marks = repeated(hashes, owners)
     hashes, owners = hashes[marks], owners[marks]
     order = np.argsort(owners, kind="stable")
     ids, starts = np.unique(owners[order], return_index=True)
     found = [part.tobytes() for part in np.split(hashes[order], starts[1:])] if len(ids) else []
-    return pa.table({"id": pa.array(ids, pa.int64()), "elsewhere": pa.array(found, pa.binary())})
+    inside = settled.column("data").to_pylist()
+    return pa.table({"id": pa.array(settled.column("id").to_pylist() + ids.tolist(), pa.int64()),
+                     "inside": pa.array(inside + [None] * len(found), pa.binary()),
+                     "elsewhere": pa.array([None] * len(inside) + found, pa.binary())})
 
 
 def covered(windows: np.ndarray, window: int, words: int) -> np.ndarray:
@@ -124,12 +130,9 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     docs = docs.drop("n_words", "n_removed", "kept_text").where(F.col(id_column).isNotNull())
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    windows = keep(rows.mapInArrow(_bucket_windows(window, size // BUCKET_BYTES + 1),
-                                   "bucket int, id long, data binary, owners binary"), "passages/windows")
-    elsewhere = windows.where("bucket >= 0").select("bucket", "data", "owners").groupBy("bucket").applyInArrow(
-        _earlier_elsewhere, "id long, elsewhere binary")
-    marks = windows.where("bucket < 0").select("id", F.col("data").alias("inside"), F.lit(None).cast("binary").alias("elsewhere")).union(
-        elsewhere.select("id", F.lit(None).cast("binary"), "elsewhere"))
+    windows = rows.mapInArrow(_bucket_windows(window, size // BUCKET_BYTES + 1),
+                              "bucket int, id long, data binary, owners binary")
+    marks = windows.groupBy("bucket").applyInArrow(_settle_bucket, "id long, inside binary, elsewhere binary")
     marks = keep(marks.groupBy("id").agg(F.collect_list("inside").alias("_inside"), F.collect_list("elsewhere").alias("_elsewhere"))
                  .withColumnRenamed("id", "_id"), "passages/marks")
     joined = docs.join(marks, F.col(id_column).cast("long") == F.col("_id"), "left").drop("_id")
