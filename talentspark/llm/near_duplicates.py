@@ -8,8 +8,9 @@ of their weighted Jaccard similarity.  Counts are covered by intervals that
 double in width, so a shingle costs time logarithmic in its count, and a text
 stops drawing points once every place is filled.
 
-Documents that agree in a whole band of places become candidates; a link
-counts only when the shingle bags themselves overlap enough.
+Documents that agree in a whole band of places become candidates.  Those whose
+whole signatures agree far too little are dropped, and a link counts only when
+the shingle bags themselves overlap enough.
 """
 
 from __future__ import annotations
@@ -21,15 +22,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from talentspark.llm.tables import connected, corpus_table, keep
-from talentspark.llm.words import mix, shingles, text_bytes, split_words, word_slices
+from talentspark.llm.words import mix, shingles, word_slices
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # 18 bands of 5 places find a pair of similarity 0.8 with probability 0.9992, and closer pairs more surely.
 BANDS = 18
 BAND_PLACES = 5
-# Texts of a bucket that all its others are compared with in one round.
+# Texts of a bucket that all its others are compared with in the first round, and their growth from round to round.
 HUBS = 3
+HUB_GROWTH = 8
+# Candidates are dropped when their signatures agree in so many standard deviations fewer places than
+# those of texts just similar enough; such a pair is lost with a probability of about 0.00001.
+SLACK = 4.5
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _ELEMENT_BITS = 44
@@ -101,13 +106,21 @@ def band_hashes(signatures: np.ndarray, bands: int) -> np.ndarray:
     return out
 
 
-def bag_similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """Weighted Jaccard similarity of two arrays of shingle hashes, repeats included."""
-    u, n = np.unique(a, return_counts=True)
-    v, m = np.unique(b, return_counts=True)
-    _, i, j = np.intersect1d(u, v, assume_unique=True, return_indices=True)
-    shared = np.minimum(n[i], m[j]).sum()
-    return float(shared / max(len(a) + len(b) - shared, 1))
+def bag_similarities(texts: pa.Array, others: pa.Array, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
+    """Weighted Jaccard similarity of the shingle bags of ``texts[i]`` and ``others[i]``; 0 if both are empty."""
+    bags = []
+    for column in (texts, others):
+        keys, counts, size = [], [], np.zeros(len(texts))
+        for i, j, words in word_slices(column):
+            text, element, count = shingle_bags(*shingles(words, shingle_words))
+            keys.append((text + i).astype(np.uint64) << np.uint64(_ELEMENT_BITS) | element)
+            counts.append(count)
+            size[i:j] = np.bincount(text, count, j - i)
+        bags.append((np.concatenate(keys), np.concatenate(counts), size) if keys else (np.zeros(0, np.uint64), np.zeros(0, int), size))
+    (a, n, a_size), (b, m, b_size) = bags
+    both, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+    shared = np.bincount((both >> np.uint64(_ELEMENT_BITS)).astype(np.int64), np.minimum(n[i], m[j]), len(texts))
+    return shared / np.maximum(a_size + b_size - shared, 1)
 
 
 def _signed(shingle_words: int, bands: int, places: int):
@@ -124,8 +137,9 @@ def _signed(shingle_words: int, bands: int, places: int):
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(i, j - i),
                     pa.array([k.tobytes() for k in keys], pa.binary()),
+                    pa.array([row.tobytes() for row in signature.astype(np.uint8)], pa.binary()),
                     pa.ListArray.from_arrays(np.arange(0, (j - i + 1) * bands, bands, dtype=np.int32),
-                                             pa.array(found.reshape(-1).view(np.int64)))], ["id", "text_key", "bands"])
+                                             pa.array(found.reshape(-1).view(np.int64)))], ["id", "text_key", "marks", "bands"])
     return run
 
 
@@ -133,19 +147,21 @@ def _remixed(words):
     return type(words)(mix(words.hashes + _GOLDEN), words.starts, words.ends, words.first, words.sums)
 
 
-def _verified(shingle_words: int, similarity: float):
-    def bag(text: str | None) -> np.ndarray:
-        return shingles(split_words(*text_bytes(pa.array([text], pa.string()))), shingle_words)[0]
+def _likely(places: int, similarity: float):
+    """Keep pairs ``(id, hub, marks, hub_marks)`` whose signatures, one byte per place, agree often enough."""
+    least = places * similarity - SLACK * np.sqrt(places * similarity * (1 - similarity))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, places) for k in (2, 3))
+            yield batch.select([0, 1]).filter(pa.array((a == b).sum(1) >= least))
+    return run
 
+
+def _verified(shingle_words: int, similarity: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hub_text, hub_bag = None, None
         for batch in batches:
-            good = np.zeros(batch.num_rows, bool)
-            for row in range(batch.num_rows):
-                text = batch.column(3)[row].as_py()
-                if hub_bag is None or text != hub_text:
-                    hub_text, hub_bag = text, bag(text)
-                good[row] = bag_similarity(bag(batch.column(2)[row].as_py()), hub_bag) >= similarity
+            good = bag_similarities(batch.column(2), batch.column(3), shingle_words) >= similarity
             yield batch.select([0, 1]).filter(pa.array(good))
     return run
 
@@ -163,30 +179,33 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
 
     Equal texts are reduced to one before candidates are sought.  In every
     band bucket the texts are compared with the most connected ones, its hubs,
-    then those outside the hubs' groups get hubs of their own, and so on until
-    a round adds no link.  Work per round is linear in the bucket sizes.
+    then those outside the hubs' groups get hubs of their own, eight times as
+    many each round, until every text of the bucket is in the group of a hub.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null")
     id_type = rows.schema["id"].dataType.simpleString()
     signed = keep(rows.mapInArrow(_signed(shingle_words, bands, band_places),
-                                  f"id {id_type}, text_key binary, bands array<bigint>"), "near-duplicates/signatures")
-    texts = signed.groupBy("text_key").agg(F.min(F.struct("id", "bands")).alias("least"))
+                                  f"id {id_type}, text_key binary, marks binary, bands array<bigint>"), "near-duplicates/signatures")
+    texts = signed.groupBy("text_key").agg(F.min(F.struct("id", "bands", "marks")).alias("least"))
     places = texts.where("least.bands[0] <> 0 or least.bands[1] <> 0").select(
-        "text_key", F.col("least.id").alias("id"), F.explode("least.bands").alias("bucket"))
+        F.col("least.id").alias("id"), F.col("least.marks").alias("marks"), F.explode("least.bands").alias("bucket"))
     shared = places.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = keep(places.join(shared, "bucket"), "near-duplicates/buckets")
     # The hub of a bucket is the text that shares most buckets with most others.
-    known = members.groupBy("text_key", "id").agg(F.sum("size").alias("reach"))
-    members = keep(members.drop("size").join(known, ["text_key", "id"]), "near-duplicates/members")
-    bodies = keep(rows.join(known.select("id").distinct(), "id").dropDuplicates(["id"]), "near-duplicates/texts")
+    known = members.groupBy("id").agg(F.sum("size").alias("reach"))
+    members = keep(members.drop("size").join(known, "id"), "near-duplicates/members")
+    bodies = keep(rows.join(known.select("id"), "id").dropDuplicates(["id"]), "near-duplicates/texts")
 
-    links, labels, tested, waiting = None, None, None, members.withColumn("root", F.col("id"))
+    links, labels, tested, hub_count = None, None, None, HUBS
+    waiting = members.withColumn("root", F.col("id"))
     while True:
         order = Window.partitionBy("bucket").orderBy(F.desc("reach"), "id")
-        hubs = waiting.withColumn("place", F.row_number().over(order)).where(F.col("place") <= HUBS).select(
-            "bucket", F.col("id").alias("hub"), F.col("root").alias("hub_root"))
+        hubs = waiting.withColumn("place", F.row_number().over(order)).where(F.col("place") <= hub_count).select(
+            "bucket", F.col("id").alias("hub"), F.col("root").alias("hub_root"), F.col("marks").alias("hub_marks"))
         current = members.withColumn("root", F.col("id")) if labels is None else _labelled(members, labels)
-        pairs = current.join(hubs, "bucket").where("root <> hub_root").select("id", "hub").distinct()
+        pairs = current.join(hubs, "bucket").where("root <> hub_root").select(
+            F.greatest("id", "hub").alias("id"), F.least("id", "hub").alias("hub"), "marks", "hub_marks")
+        pairs = pairs.mapInArrow(_likely(bands * band_places, similarity), f"id {id_type}, hub {id_type}").distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["id", "hub"], "left_anti")
         pairs = keep(pairs, "near-duplicates/pairs")
@@ -194,18 +213,23 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
         found = keep(pairs.join(bodies, "id").join(bodies.select(F.col("id").alias("hub"), F.col("text").alias("hub_text")), "hub")
                      .select("id", "hub", "text", "hub_text")
                      .mapInArrow(_verified(shingle_words, similarity), f"id {id_type}, hub {id_type}"), "near-duplicates/links")
-        if labels is not None and found.isEmpty():
-            break
         links = found if links is None else links.union(found)
-        labels = connected(links.select(F.col("id").alias("a"), F.col("hub").alias("b")), "near-duplicates/groups")
+        if labels is None:
+            # Large groups are found at once; from then on nothing is compared within them.
+            labels = connected(_ends(links), "near-duplicates/groups")
         # Left for the next round: what lies outside the groups of the bucket's hubs.
         hubs = hubs.select("bucket", F.col("hub").alias("id"))
         waiting = keep(_labelled(waiting.drop("root"), labels).join(
             _labelled(hubs, labels).select("bucket", "root").distinct(), ["bucket", "root"], "left_anti")
-            .select("bucket", "id", "reach", "root"), "near-duplicates/waiting")
+            .select("bucket", "id", "marks", "reach", "root"), "near-duplicates/waiting")
         if waiting.isEmpty():
             break
-    return _classes(signed, texts, labels)
+        hub_count *= HUB_GROWTH
+    return _classes(signed, texts, connected(_ends(links), "near-duplicates/groups"))
+
+
+def _ends(links: DataFrame) -> DataFrame:
+    return links.select(F.col("id").alias("a"), F.col("hub").alias("b"))
 
 
 def _labelled(members: DataFrame, labels: DataFrame) -> DataFrame:

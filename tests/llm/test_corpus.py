@@ -109,7 +109,34 @@ def test_signatures_estimate_weighted_similarity_without_bias():
     bags = [np.concatenate([shared, shared[:80], shared[:80]]), np.concatenate([shared, draw.integers(0, 2 ** 63, 60, dtype=np.uint64)])]
     bag = near_duplicates.shingle_bags(np.concatenate(bags), np.cumsum([0, *map(len, bags)]))
     a, b = near_duplicates.bag_signatures(*bag, 2, 4000)
-    assert (a == b).mean() == pytest.approx(near_duplicates.bag_similarity(*bags), abs=0.03)
+    assert (a == b).mean() == pytest.approx(300 / (460 + 360 - 300), abs=0.03)
+
+
+def bag_similarity(text, other, size=5):
+    a, b = (Counter(tuple(w[i:i + size]) for i in range(max(len(w) - size + 1, min(len(w), 1)))) for w in (text.split(), other.split()))
+    return (a & b).total() / max((a | b).total(), 1)
+
+
+def test_every_link_between_half_similar_texts_is_found(spark):
+    draw = random.Random(3)
+    texts = []
+    for _ in range(60):
+        words = sentence(1, 120).split()
+        for at in draw.sample(range(120), draw.choice([1, 4, 4, 5])):
+            words[at] = f"edit{draw.random()}"
+        texts.append(" ".join(words))
+    texts += ["", "one", "one two", "one one one one one one one"]
+    pairs = [(i, j) for i in range(len(texts)) for j in range(i)]
+    similar = near_duplicates.bag_similarities(pa.array([texts[i] for i, _ in pairs]), pa.array([texts[j] for _, j in pairs]))
+    assert similar.tolist() == pytest.approx([bag_similarity(texts[i], texts[j]) for i, j in pairs])
+    root = list(range(len(texts)))
+    for (i, j), value in zip(pairs, similar):
+        if value >= near_duplicates.SIMILARITY:
+            low, high = sorted((root[i], root[j]))
+            root = [low if r == high else r for r in root]
+    assert 5 < len(set(root)) < 60
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["id"]: r["class_id"] for r in found.collect()} == dict(enumerate(root))
 
 
 def test_near_copies_share_a_class_and_others_do_not(docs):
