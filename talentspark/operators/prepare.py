@@ -133,30 +133,21 @@ def latest_valid_postings(postings: DataFrame) -> DataFrame:
 
 
 def flatten_posting_body(latest: DataFrame) -> DataFrame:
-    """Merge the two sections of a posting body; a key present in perfil_vaga wins."""
+    """Merge the two sections of a posting body, which stays as the last column; a key present in perfil_vaga wins."""
     sections = F.from_json("body", POSTING_SECTIONS)
-    parsed = latest.select("codigo_vaga", "exported_at", sections.alias("s"))
+    parsed = latest.select("codigo_vaga", "exported_at", sections.alias("s"), "body")
     basic, profile = F.col("s.informacoes_basicas"), F.col("s.perfil_vaga")
     fields = [
         F.when(F.coalesce(F.map_contains_key(profile, key), F.lit(False)), profile[key])
          .otherwise(basic[key]).alias(name)
         for name, key in JOB_FIELDS
     ]
-    return parsed.select("codigo_vaga", "exported_at", *fields)
+    return parsed.select("codigo_vaga", "exported_at", *fields, "body")
 
 
 def ingest_job_postings(postings: DataFrame) -> DataFrame:
     """One flattened row per job from its latest valid export."""
-    return flatten_posting_body(latest_valid_postings(postings))
-
-
-def upsert_jobs(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge newly ingested jobs into a job table; a later export replaces an earlier one."""
-    both = current.unionByName(incoming)
-    columns = [c for c in both.columns if c != "codigo_vaga"]
-    return (both.groupBy("codigo_vaga")
-            .agg(F.max(F.struct("exported_at", *[c for c in columns if c != "exported_at"])).alias("r"))
-            .select("codigo_vaga", "r.exported_at", *[f"r.{c}" for c in columns if c != "exported_at"]))
+    return flatten_posting_body(latest_valid_postings(postings)).drop("body")
 
 
 # ----------------------------------------------------------------- prospects

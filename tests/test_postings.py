@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from talentspark.operators import prepare
+from talentspark.plans import preparation
+from talentspark.session import shared_dir
+from talentspark.sources.tables import JOB_POSTINGS
+from tests.support import rows_of_spark
 
 
 def test_only_one_whole_json_object_is_a_valid_body(spark):
@@ -11,3 +17,23 @@ def test_only_one_whole_json_object_is_a_valid_body(spark):
     rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
     valid = rows.where(prepare.posting_is_object(rows["body"])).collect()
     assert sorted(r["i"] for r in valid) == [0, 1]
+
+
+def test_equal_export_times_keep_the_greatest_body_in_any_order_of_runs(spark, scratch_dir):
+    # Made-up exports: the greater body has the smaller title.
+    time = datetime(2026, 5, 4, tzinfo=timezone.utc)
+    bodies = ['{"informacoes_basicas": {"titulo_vaga": "z"}}', '{"perfil_vaga": {}, "informacoes_basicas": {"titulo_vaga": "a"}}']
+    exports = [spark.createDataFrame([("7", time, body)], JOB_POSTINGS) for body in bodies]
+    for name, order in {"one": [exports[0].union(exports[1])], "up": exports, "down": exports[::-1]}.items():
+        for part in order:
+            table = preparation.upsert_job_table(spark, part, f"{scratch_dir}/tie_{name}")
+        assert [r["titulo_vaga"] for r in table.collect()] == ["a"]
+
+
+def test_ingestion_updates_a_lasting_table_and_sets_bad_exports_aside(spark, sf001, scratch_dir):
+    path = f"{scratch_dir}/jobs"
+    first = rows_of_spark(preparation.ingest_job_postings(spark, sf001, path))
+    assert first and rows_of_spark(preparation.ingest_job_postings(spark, sf001, path)) == first
+    aside = spark.read.parquet(f"{shared_dir(spark)}/job_posting_quarantine/*")
+    expected = preparation.job_posting_quarantine(spark, sf001)
+    assert expected.count() > 0 and expected.exceptAll(aside).isEmpty()
