@@ -29,9 +29,8 @@ SIMILARITY = 0.8
 # 18 bands of 5 places find a pair of similarity 0.8 with probability 0.9992, and closer pairs more surely.
 BANDS = 18
 BAND_PLACES = 5
-# Texts of a bucket that all its others are compared with in the first round, and their growth from round to round.
+# Texts of a bucket that all its others are compared with first.
 HUBS = 3
-HUB_GROWTH = 8
 # Candidates are dropped when their signatures agree in so many standard deviations fewer places than
 # those of texts just similar enough; such a pair is lost with a probability of about 0.00001.
 SLACK = 4.5
@@ -178,9 +177,10 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     row repeats in the result, and other columns of ``docs`` are ignored.
 
     Equal texts are reduced to one before candidates are sought.  In every
-    band bucket the texts are compared with the most connected ones, its hubs,
-    then those outside the hubs' groups get hubs of their own, eight times as
-    many each round, until every text of the bucket is in the group of a hub.
+    band bucket all texts are compared with the most connected ones, its hubs.
+    Where that leaves several groups in a bucket, their texts are compared with
+    each other if they share a shingle that is rare enough, which no pair that
+    is similar enough can lack.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null")
     id_type = rows.schema["id"].dataType.simpleString()
@@ -196,36 +196,71 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     members = keep(members.drop("size").join(known, "id"), "near-duplicates/members")
     bodies = keep(rows.join(known.select("id"), "id").dropDuplicates(["id"]), "near-duplicates/texts")
 
-    links, labels, tested, hub_count = None, None, None, HUBS
-    waiting = members.withColumn("root", F.col("id"))
-    while True:
-        order = Window.partitionBy("bucket").orderBy(F.desc("reach"), "id")
-        hubs = waiting.withColumn("place", F.row_number().over(order)).where(F.col("place") <= hub_count).select(
-            "bucket", F.col("id").alias("hub"), F.col("root").alias("hub_root"), F.col("marks").alias("hub_marks"))
-        current = members.withColumn("root", F.col("id")) if labels is None else _labelled(members, labels)
-        pairs = current.join(hubs, "bucket").where("root <> hub_root").select(
-            F.greatest("id", "hub").alias("id"), F.least("id", "hub").alias("hub"), "marks", "hub_marks")
-        pairs = pairs.mapInArrow(_likely(bands * band_places, similarity), f"id {id_type}, hub {id_type}").distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["id", "hub"], "left_anti")
-        pairs = keep(pairs, "near-duplicates/pairs")
-        tested = pairs if tested is None else tested.union(pairs)
-        found = keep(pairs.join(bodies, "id").join(bodies.select(F.col("id").alias("hub"), F.col("text").alias("hub_text")), "hub")
-                     .select("id", "hub", "text", "hub_text")
-                     .mapInArrow(_verified(shingle_words, similarity), f"id {id_type}, hub {id_type}"), "near-duplicates/links")
-        links = found if links is None else links.union(found)
-        if labels is None:
-            # Large groups are found at once; from then on nothing is compared within them.
-            labels = connected(_ends(links), "near-duplicates/groups")
-        # Left for the next round: what lies outside the groups of the bucket's hubs.
-        hubs = hubs.select("bucket", F.col("hub").alias("id"))
-        waiting = keep(_labelled(waiting.drop("root"), labels).join(
-            _labelled(hubs, labels).select("bucket", "root").distinct(), ["bucket", "root"], "left_anti")
-            .select("bucket", "id", "marks", "reach", "root"), "near-duplicates/waiting")
-        if waiting.isEmpty():
-            break
-        hub_count *= HUB_GROWTH
-    return _classes(signed, texts, connected(_ends(links), "near-duplicates/groups"))
+    order = Window.partitionBy("bucket").orderBy(F.desc("reach"), "id")
+    hubs = keep(members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= HUBS)
+                .select("bucket", "id", "marks"), "near-duplicates/hubs")
+    pairs = members.join(hubs.select("bucket", F.col("id").alias("hub"), F.col("marks").alias("hub_marks")), "bucket").where(
+        "id <> hub").select(F.greatest("id", "hub").alias("id"), F.least("id", "hub").alias("hub"), "marks", "hub_marks")
+    pairs = pairs.mapInArrow(_likely(bands * band_places, similarity), f"id {id_type}, hub {id_type}").distinct()
+    links = _links(pairs, bodies, shingle_words, similarity)
+    labels = connected(_ends(links), "near-duplicates/groups")
+
+    # A bucket is settled once all its texts but the hubs, which were compared with all, are in one group.
+    others = _labelled(members.join(hubs, ["bucket", "id"], "left_anti").select("bucket", "id"), labels)
+    split = others.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    apart = others.join(split, "bucket").select("id", "root").distinct()
+    pairs = _sharing_rare_shingles(bodies.join(apart, "id").select("id", "root", "text"), shingle_words, similarity)
+    links = _links(pairs, bodies, shingle_words, similarity)
+    merged = _labelled(_labelled(links, labels).select(F.col("hub").alias("id"), F.col("root").alias("a")), labels)
+    merged = connected(merged.select("a", F.col("root").alias("b")), "near-duplicates/merged")
+    return _classes(signed, texts, labels, merged)
+
+
+def _links(pairs: DataFrame, bodies: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
+    """The pairs ``(id, hub)`` whose texts are similar enough."""
+    sides = keep(pairs, "near-duplicates/pairs").join(bodies, "id").join(
+        bodies.select(F.col("id").alias("hub"), F.col("text").alias("hub_text")), "hub").select("id", "hub", "text", "hub_text")
+    return keep(sides.mapInArrow(_verified(shingle_words, similarity), pairs.schema), "near-duplicates/links")
+
+
+def _sharing_rare_shingles(texts: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
+    """All pairs of ``texts(id, root, text)`` with different roots that can be similar enough.
+
+    Shingles are put in one order, rarest first.  Two bags that overlap enough
+    must share one so early in both that enough shingles follow it.  Pairs of
+    the root that holds most texts with a shingle are never formed.
+    """
+    id_type = texts.schema["id"].dataType.simpleString()
+    bags = keep(texts.mapInArrow(_numbered(shingle_words), f"id {id_type}, root {id_type}, shingles array<bigint>").select(
+        "id", "root", F.size("shingles").alias("total"), F.explode("shingles").alias("shingle")), "near-duplicates/shingles")
+    rarest = Window.partitionBy("id").orderBy("uses", "shingle")
+    early = keep(bags.join(bags.groupBy("shingle").agg(F.count("*").alias("uses")), "shingle")
+                 .withColumn("left", F.col("total") - F.row_number().over(rarest) + 1)
+                 .where((F.col("left") >= F.col("total") * similarity - 1e-6) & (F.col("uses") > 1)).drop("uses"),
+                 "near-duplicates/rare")
+    main = early.groupBy("shingle", "root").agg(F.count("*").alias("uses")).groupBy("shingle").agg(
+        F.max(F.struct("uses", "root"))["root"].alias("main"), F.count("*").alias("roots")).where("roots > 1")
+    outside = early.join(main, "shingle").where("root <> main")
+    a, b = outside.alias("a"), early.alias("b")
+    enough = (F.col("a.total") + F.col("b.total")) * (similarity / (1 + similarity)) - 1e-6
+    return a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.root") != F.col("b.root"))
+                  & (F.least("a.left", "b.left") >= enough)).select(
+        F.greatest("a.id", "b.id").alias("id"), F.least("a.id", "b.id").alias("hub")).distinct()
+
+
+def _numbered(shingle_words: int):
+    """Turn the shingle bag of every text into a set: the repeats of a shingle get numbers of their own."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, j, words in word_slices(batch.column(2)):
+                text, element, count = shingle_bags(*shingles(words, shingle_words))
+                nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                values = mix(np.repeat(element, count) + nth.astype(np.uint64) * _GOLDEN)
+                offsets = np.concatenate([[0], np.cumsum(np.bincount(text, count, j - i))]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).slice(i, j - i), batch.column(1).slice(i, j - i),
+                    pa.ListArray.from_arrays(offsets, pa.array(values.view(np.int64)))], ["id", "root", "shingles"])
+    return run
 
 
 def _ends(links: DataFrame) -> DataFrame:
@@ -236,9 +271,10 @@ def _labelled(members: DataFrame, labels: DataFrame) -> DataFrame:
     return members.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
 
 
-def _classes(signed: DataFrame, texts: DataFrame, labels: DataFrame) -> DataFrame:
-    owners = texts.select("text_key", F.col("least.id").alias("node")).join(labels, "node", "left").select(
-        "text_key", F.coalesce("root", "node").alias("class_id"))
+def _classes(signed: DataFrame, texts: DataFrame, labels: DataFrame, merged: DataFrame) -> DataFrame:
+    """Give every document the group of its text; ``merged`` relabels groups that turned out to be one."""
+    owners = _labelled(texts.select("text_key", F.col("least.id").alias("id")), labels).select("text_key", F.col("root").alias("id"))
+    owners = _labelled(owners, merged).select("text_key", F.col("root").alias("class_id"))
     classes = keep(signed.select("id", "text_key").join(owners, "text_key").select("id", "class_id"), "near-duplicates/classes")
     return classes.join(classes.groupBy("class_id").agg(F.count("*").alias("copies")), "class_id").select("id", "class_id", "copies")
 
