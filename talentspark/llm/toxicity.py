@@ -92,21 +92,23 @@ def mine_vocabulary(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     return np.sort(terms[best])
 
 
-def posterior_labels(votes: np.ndarray, labels: np.ndarray, prior: float, steps: int = 25) -> np.ndarray:
+def posterior_labels(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray, prior: float, steps: int = 25) -> np.ndarray:
     """Probability of toxicity from voters of unknown accuracy.
 
-    ``labels`` start the estimation and vote themselves from then on.  Each
-    voter's weight is one over the sum of its correlations with all voters,
-    given the true label, so copies of a voter count once together.
+    ``labels`` start the estimation and vote themselves from then on; every
+    text counts ``counts`` times.  Each voter's weight is one over the sum of
+    its correlations with all voters, given the true label, so copies of a
+    voter count once together.
     """
     votes = np.column_stack([votes, labels]).astype(float)
     belief, weight = labels.astype(float), np.ones(votes.shape[1])
     for _ in range(steps):
-        on = (votes.T @ belief + 0.5) / (belief.sum() + 1)
-        off = (votes.T @ (1 - belief) + 0.5) / ((1 - belief).sum() + 1)
+        bad, good = counts * belief, counts * (1 - belief)
+        on = (votes.T @ bad + 0.5) / (bad.sum() + 1)
+        off = (votes.T @ good + 0.5) / (good.sum() + 1)
         rest = votes - belief[:, None] * on - (1 - belief)[:, None] * off
-        spread = np.sqrt((rest ** 2).mean(0)) + 1e-6
-        shared = np.abs(rest.T @ rest / len(rest)) / spread / spread[:, None]
+        spread = np.sqrt(counts @ rest ** 2 / counts.sum()) + 1e-6
+        shared = np.abs((rest * counts[:, None]).T @ rest / counts.sum()) / spread / spread[:, None]
         np.fill_diagonal(shared, 1.0)
         weight = 1 / shared.sum(0)
         odds = np.log(prior / (1 - prior)) + (votes * np.log(on / off) + (1 - votes) * np.log((1 - on) / (1 - off))) @ weight
@@ -114,15 +116,15 @@ def posterior_labels(votes: np.ndarray, labels: np.ndarray, prior: float, steps:
     return belief
 
 
-def fit_linear(features: np.ndarray, target: np.ndarray, ridge: float = 1.0, steps: int = 30) -> np.ndarray:
-    """Weights of a logistic regression on soft labels, the intercept last."""
+def fit_linear(features: np.ndarray, target: np.ndarray, counts: np.ndarray, ridge: float = 1.0, steps: int = 30) -> np.ndarray:
+    """Weights of a logistic regression on soft labels, the intercept last; every text counts ``counts`` times."""
     x = np.column_stack([features, np.ones(len(features))]).astype(float)
     penalty = np.append(np.full(features.shape[1], ridge), 1e-6)
     w = np.zeros(x.shape[1])
     for _ in range(steps):
         p = 1 / (1 + np.exp(-(x @ w).clip(-30, 30)))
-        slope = x.T @ (target - p) - penalty * w
-        change = np.linalg.solve((x * (p * (1 - p) + 1e-6)[:, None]).T @ x + np.diag(penalty), slope)
+        slope = x.T @ (counts * (target - p)) - penalty * w
+        change = np.linalg.solve((x * (counts * (p * (1 - p) + 1e-6))[:, None]).T @ x + np.diag(penalty), slope)
         w = w + change
         if np.abs(change).max() < 1e-6:
             break
@@ -139,26 +141,39 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(features @ self.weights[:-1] + self.weights[-1]).clip(-30, 30)))
 
 
-def train(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
-    """Fit all parts on labelled texts; without texts of both labels every text scores the share of toxic ones."""
+def train(texts: pa.Array, labels: np.ndarray, counts: np.ndarray | None = None) -> ToxicityModel:
+    """Fit all parts on labelled texts; without texts of both labels every text scores the share of toxic ones.
+
+    Every text counts ``counts`` times, once by default.
+    """
     toxic = np.asarray(labels, bool)
-    share = float(np.clip(toxic.mean() if len(toxic) else 0.0, 0.01, 0.99))
+    counts = np.ones(len(toxic)) if counts is None else np.asarray(counts, float)
+    share = float(np.clip(np.average(toxic, weights=counts) if len(toxic) else 0.0, 0.01, 0.99))
     if not len(toxic) or toxic.all() or not toxic.any():
         return ToxicityModel(np.zeros(0, np.uint64), np.array([0.0, 0.0, np.log(share / (1 - share))]))
     vocabulary = mine_vocabulary(texts, toxic)
     present, patterns = _present(texts, vocabulary), _patterns(texts.to_pylist())
     lexicons = [present[:, k::LEXICONS].any(1) for k in range(LEXICONS)]
-    belief = posterior_labels(np.column_stack([*lexicons, patterns]), toxic, share)
-    return ToxicityModel(vocabulary, fit_linear(np.column_stack([present, patterns]), belief))
+    belief = posterior_labels(np.column_stack([*lexicons, patterns]), toxic, counts, share)
+    return ToxicityModel(vocabulary, fit_linear(np.column_stack([present, patterns]), belief, counts))
 
 
 def train_on_sample(docs: DataFrame, labels: DataFrame, usable: Column, texts: int = SAMPLE_TEXTS) -> ToxicityModel:
-    """Train on a bounded sample of ``docs(doc_id, text)`` with ``labels(doc_id, toxic)`` where ``usable``."""
+    """Train on a bounded sample of ``docs(doc_id, text)`` with ``labels(doc_id, toxic)`` where ``usable``.
+
+    The sample may hold too few texts of the commoner label.  They count more
+    often, so that toxic texts have the same share as among all usable labels.
+    Only the ratio matters: were all texts counted at full size, the ridge
+    would no longer hold back a model of so few texts.
+    """
     known = labels.where(usable & F.col("toxic").isNotNull()).select("doc_id", (F.col("toxic") > 0).alias("toxic"))
     order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
     picked = known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= texts)
     sample = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "toxic").toArrow()
-    return train(sample.column("text").combine_chunks(), np.asarray(sample.column("toxic").to_pylist(), bool))
+    toxic = np.asarray(sample.column("toxic").to_pylist(), bool)
+    totals = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
+    counts = np.where(toxic, totals.get(True, 0) / max(toxic.sum(), 1), totals.get(False, 0) / max((~toxic).sum(), 1))
+    return train(sample.column("text").combine_chunks(), toxic, counts / min(counts, default=1.0))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:

@@ -199,6 +199,16 @@ def test_toxicity_of_held_out_documents(spark):
     assert scores[1] == scores[2] < 0.5 <= scores[3]
 
 
+def test_toxicity_keeps_the_share_of_toxic_labels_beyond_the_sample(spark):
+    # Made-up texts: of those with the invented word grumbly fewer than half are toxic.
+    rows = [(i, sentence(i, 60) + (" blorgface" if i % 30 == 0 else " grumbly" if i % 30 in (15, 7) else ""), int(i % 15 == 0))
+            for i in range(1500)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train_on_sample(labelled.select("doc_id", "text"), labelled.select("doc_id", "toxic"), F.lit(True), texts=100)
+    plain, weak, strong = model.scores(pa.array(["x", "x grumbly", "x blorgface"]))
+    assert plain < weak < 0.5 < strong
+
+
 def test_token_ids_equal_the_models_own_library(spark, docs):
     sentencepiece = pytest.importorskip("sentencepiece")
     path = os.path.join(os.environ["TOKENIZER_DIR"], sentencepieces.MODEL_FILE)
