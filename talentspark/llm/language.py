@@ -20,9 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from talentspark.llm.tables import corpus_table
 
 UNDETERMINED = "und"
-# The training sample: so many documents per language, so many characters from each.
+# The training sample: so many documents per language.
 SAMPLE_DOCUMENTS = 300
-SAMPLE_CHARS = 4000
 REFERENCE_CHARS = 40_000
 # Words whose counts a task remembers at a time.
 REMEMBERED_WORDS = 1_000_000
@@ -83,26 +82,34 @@ class SuffixAutomaton:
         return count + (state > 0)
 
 
-def build_references(samples: Mapping[str, list[str]], chars: int = REFERENCE_CHARS) -> dict[str, str]:
-    """The reference text of every language: its words by the number of sample texts they occur in."""
-    references = {}
-    for language, texts in sorted(samples.items()):
-        counts = Counter(word for text in texts for word in set(_WORD.findall(text.lower())))
-        ranked = sorted(counts, key=lambda word: (-counts[word], word))
-        references[language] = f" {' '.join(ranked)} "[:chars]
-    return references
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """By language, the number of texts of a batch that have each word."""
+    for batch in batches:
+        counts = Counter((language, word) for language, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist())
+                         for word in set(_WORD.findall(text.lower())))
+        yield pa.RecordBatch.from_arrays([pa.array([language for language, _ in counts], pa.string()),
+                                          pa.array([word for _, word in counts], pa.string()),
+                                          pa.array(counts.values(), pa.int64())], ["lang", "word", "texts"])
 
 
 def sample_references(docs: DataFrame, usable: Column, documents: int = SAMPLE_DOCUMENTS,
-                      excerpt: int = SAMPLE_CHARS, chars: int = REFERENCE_CHARS) -> dict[str, str]:
-    """Learn references from ``docs(doc_id, text, lang)`` where ``usable``: a bounded sample per language."""
-    rows = docs.where(usable & F.col("text").isNotNull() & F.col("lang").isNotNull()).select(
-        "lang", F.xxhash64("doc_id").alias("draw"), "doc_id", F.substring("text", 1, excerpt).alias("text"))
-    picked = rows.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "doc_id")))
-    samples: dict[str, list[str]] = {}
-    for row in picked.where(F.col("place") <= documents).select("lang", "text").toLocalIterator():
-        samples.setdefault(row["lang"], []).append(row["text"])
-    return build_references(samples, chars)
+                      chars: int = REFERENCE_CHARS) -> dict[str, str]:
+    """Learn references from ``docs(doc_id, text, lang)`` where ``usable``.
+
+    The reference of a language holds its words by the number of texts they
+    occur in, counted over the whole texts of a bounded number of documents.
+    """
+    known = docs.where(usable & F.col("text").isNotNull() & F.col("lang").isNotNull()).select("doc_id", "lang", "text")
+    draw = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    picked = known.select("doc_id", "lang").withColumn("place", F.row_number().over(draw)).where(F.col("place") <= documents)
+    words = known.join(F.broadcast(picked), ["doc_id", "lang"], "left_semi").select("lang", "text").mapInArrow(
+        _count_words, "lang string, word string, texts long").groupBy("lang", "word").agg(F.sum("texts").alias("texts"))
+    size = F.length("word") + 1
+    before = F.sum(size).over(Window.partitionBy("lang").orderBy(F.desc("texts"), "word").rowsBetween(Window.unboundedPreceding, 0)) - size
+    ranked: dict[str, list[str]] = {}
+    for row in words.withColumn("before", before).where(F.col("before") < chars).orderBy("lang", "before").collect():
+        ranked.setdefault(row["lang"], []).append(row["word"])
+    return {language: f" {' '.join(found)} "[:chars] for language, found in ranked.items()}
 
 
 class Identifier:

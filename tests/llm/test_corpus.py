@@ -188,6 +188,16 @@ def test_languages_of_held_out_documents(spark, sf0001, docs):
     assert odd[3] == odd[4] == odd[5] == "und"
 
 
+def test_languages_are_learned_from_whole_texts(spark):
+    # Made-up languages; every text opens with the same long boilerplate.
+    opening = " ".join(["terms of use"] * 500)
+    own = {"aa": "bim bam bom", "bb": "zuk zek zik"}
+    rows = spark.createDataFrame([(i, f"{opening} {own[lang]}", lang) for i, lang in enumerate(["aa", "bb"] * 5)],
+                                 "doc_id long, text string, lang string")
+    identifier = language.Identifier(language.sample_references(rows, F.lit(True)))
+    assert {lang: identifier.predict(text)[0] for lang, text in own.items()} == {"aa": "aa", "bb": "bb"}
+
+
 def test_toxicity_of_held_out_documents(spark):
     # Made-up texts: toxic ones hold an invented insult.
     texts = [sentence(i, 60) + (" blorgface" if i % 3 == 0 else "") for i in range(400)]
