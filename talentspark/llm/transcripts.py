@@ -10,7 +10,7 @@ role form a turn.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -43,6 +43,7 @@ class RoleModel:
     follow: np.ndarray  # [marked line or not, previous role, role]
     emit: list[dict[str, np.ndarray]]
     unseen: list[np.ndarray]
+    speakers: set[str]  # the markers that name a speaker
 
     def roles_of(self, lines: Sequence[str]) -> list[str]:
         """The likeliest role of every line; ties go to the role that sorts first."""
@@ -63,34 +64,42 @@ class RoleModel:
 
 
 def fit_role_model(transcripts: Iterable[Sequence[tuple[str, str]]]) -> RoleModel:
-    """Count a model from transcripts given as lists of (role, line)."""
+    """Count a model from transcripts given as lists of (role, line).
+
+    A marker names a speaker if most of its lines open a turn and have the same
+    role.  Others, as in "Note: ...", are part of what is said.
+    """
     transcripts = [t for t in transcripts if t]
     roles = sorted({role for t in transcripts for role, _ in t}) or ["user"]
     at = {role: i for i, role in enumerate(roles)}
     start, follow = np.ones(len(roles)), np.ones((2, len(roles), len(roles)))
     emit = [defaultdict(lambda: np.full(len(roles), 0.1)) for _ in range(3)]
+    lines, opening = Counter(), Counter()
     for transcript in transcripts:
         start[at[transcript[0][0]]] += 1
         for i, (role, line) in enumerate(transcript):
             features = line_features(line)
+            lines[features[0], role] += 1
+            opening[features[0]] += not i or transcript[i - 1][0] != role
             if i:
                 follow[int(bool(features[0])), at[transcript[i - 1][0]], at[role]] += 1
             for seen, feature in zip(emit, features):
                 seen[feature][at[role]] += 1
+    speakers = {marker for marker in opening if marker and 2 * opening[marker] > (total := sum(lines[marker, role] for role in roles))
+                and 2 * max(lines[marker, role] for role in roles) > total}
     totals = [sum(seen.values()) + 0.1 if seen else np.ones(len(roles)) for seen in emit]
     return RoleModel(roles, np.log(start / start.sum()), np.log(follow / follow.sum(2, keepdims=True)),
                      [{f: np.log(n / total) for f, n in seen.items()} for seen, total in zip(emit, totals)],
-                     [np.log(0.1 / total) for total in totals])
+                     [np.log(0.1 / total) for total in totals], speakers)
 
 
 def read_turns(text: str | None, model: RoleModel) -> list[tuple[str, str]]:
     """The turns of a transcript as (role, text), speaker markers removed; blank lines separate but say nothing."""
     lines = [line for line in re.split(r"\r\n|\n|\r", text or "") if line.strip()]
-    known = {marker for marker in model.emit[0] if marker}
     turns: list[tuple[str, list[str]]] = []
     for role, line in zip(model.roles_of(lines), lines):
         marker, rest = split_marker(line)
-        marked = marker in known
+        marked = marker in model.speakers
         if not turns or turns[-1][0] != role or marked:
             turns.append((role, []))
         turns[-1][1].append((rest if marked else line).strip())

@@ -243,6 +243,15 @@ def test_transcripts_recover_turns_with_and_without_markers(spark):
     assert found[2]["turns"] == found[3]["turns"] == [] and found[2]["chat"] == ""
 
 
+def test_words_before_a_colon_stay_unless_they_name_a_speaker():
+    # Made-up chats.
+    chats = [[("user", f"User: question {i}?"), ("assistant", f"Assistant: {sentence(i, 30)}."), ("assistant", f"Note: {sentence(i, 9)}.")]
+             for i in range(50)]
+    model = transcripts.fit_role_model(chats)
+    text = "User: why?\nAssistant: " + sentence(200, 30) + ".\nNote: take care."
+    assert transcripts.read_turns(text, model) == [("user", "why?"), ("assistant", sentence(200, 30) + ".\nNote: take care.")]
+
+
 def test_search_equals_brute_force(spark):
     draw = np.random.default_rng(2)
     vectors = draw.normal(0, 0.1, (700, 16)).astype(float)
