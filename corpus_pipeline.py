@@ -17,8 +17,14 @@ from talentspark.llm.tables import corpus_table, keep
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Set every document's language from its text; texts without a letter go."""
-    found = identify(docs, sample_references(docs, F.lit(True)))
+    """Set every document's language from its text; texts without a letter go.
+
+    If no document has a language to learn from, all languages stay null.
+    """
+    references = sample_references(docs, F.lit(True))
+    if not references:
+        return docs.where(F.col("text").rlike(r"\p{L}")).withColumn("lang", F.lit(None).cast("string")).select(docs.columns)
+    found = identify(docs, references)
     return found.where(F.col("lang_pred") != UNDETERMINED).withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from talentspark.llm import (fingerprints, language, mixing, near_duplicates, passages, sentencepieces, sharding, tables,
                              toxicity, transcripts, vector_search)
 
@@ -198,6 +199,13 @@ def test_languages_are_learned_from_whole_texts(spark):
     assert {lang: identifier.predict(text)[0] for lang, text in own.items()} == {"aa": "aa", "bb": "bb"}
 
 
+def test_pipeline_keeps_documents_when_no_language_is_known(spark):
+    rows = spark.createDataFrame([(1, "één", None), (2, "12 _ 3", None), (3, "", None), (4, None, None), (5, "7 日本", None)],
+                                 "doc_id long, text string, lang string")
+    found = corpus_pipeline.identify_language(spark, rows, "")
+    assert sorted(map(tuple, found.collect())) == [(1, "één", None), (5, "7 日本", None)]
+
+
 def test_toxicity_of_held_out_documents(spark):
     # Made-up texts: toxic ones hold an invented insult.
     texts = [sentence(i, 60) + (" blorgface" if i % 3 == 0 else "") for i in range(400)]
