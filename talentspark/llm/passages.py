@@ -1,16 +1,18 @@
 """Remove passages that an earlier document already has.
 
 A passage is a run of at least ``WINDOW_WORDS`` words.  Every window of that
-many words gets a fingerprint.  Tasks first settle the windows that repeat
-among their own documents, and send one fingerprint of each distinct window to
-the bucket its value belongs to.  A bucket finds the documents whose window an
-earlier document has too.  So a window shared by very many documents reaches a
-bucket once per task, not once per document, and a bucket has a fixed size.
+many words gets a fingerprint of 96 bits.  Tasks first settle the windows that
+repeat among their own documents, and send one fingerprint of each distinct
+window to the bucket its value belongs to.  A bucket finds the documents whose
+window an earlier document has too.  So a window shared by very many documents
+reaches a bucket about once per task, not once per document, and a bucket has a
+fixed size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 from itertools import compress
 
 import numpy as np
@@ -19,47 +21,85 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from talentspark.llm.tables import corpus_table, keep
-from talentspark.llm.words import shingles, word_slices
+from talentspark.llm.words import Words, mix, shingles, word_slices
 
 WINDOW_WORDS = 20
-# Text a task compares at once, and text whose windows share a bucket.
-SLICE_BYTES = 8_000_000
-BUCKET_BYTES = 24_000_000
+# Text whose windows share a bucket.
+BUCKET_BYTES = 8_000_000
+# Windows common among a task's documents that it remembers from slice to slice.
+REMEMBERED_WINDOWS = 500_000
 
 
-def repeated(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """Marks every hash that occurs earlier: with a smaller owner, or before it in the array."""
+def fingerprints(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Two independent hashes of every window, of 64 and 32 bits, and the offsets between the texts' windows."""
+    hashes, offsets = shingles(words, window, short=False)
+    checks, _ = shingles(replace(words, hashes=mix(words.hashes + np.uint64(1))), window, short=False)
+    return hashes, checks.astype(np.uint32), offsets
+
+
+def repeated(hashes: np.ndarray, checks: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Marks every window that occurs earlier: with a smaller owner, or before it in the array."""
     order = np.lexsort((owners, hashes)) if len(owners) and (np.diff(owners) < 0).any() else np.argsort(hashes, kind="stable")
     marks = np.zeros(len(hashes), bool)
-    marks[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
+    later, before = order[1:], order[:-1]
+    marks[later] = (hashes[later] == hashes[before]) & (checks[later] == checks[before])
     return marks
 
 
+class CommonWindows:
+    """The windows that a task met more than once, each with the smallest owner so far."""
+
+    def __init__(self):
+        self.hashes, self.checks, self.owners = np.zeros(0, np.uint64), np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+    def earlier(self, hashes: np.ndarray, checks: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """Marks the windows that a remembered smaller owner has."""
+        if not len(self.hashes):
+            return np.zeros(len(hashes), bool)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return (self.hashes[at] == hashes) & (self.checks[at] == checks) & (self.owners[at] < owners)
+
+    def add(self, hashes: np.ndarray, checks: np.ndarray, owners: np.ndarray) -> None:
+        if not len(hashes):
+            return
+        if len(self.hashes) > REMEMBERED_WINDOWS:
+            self.__init__()
+        hashes, checks, owners = (np.concatenate(pair) for pair in (
+            (self.hashes, hashes), (self.checks, checks), (self.owners, owners)))
+        order = np.lexsort((owners, hashes))
+        order = order[np.append(True, np.diff(hashes[order]) != 0)]
+        self.hashes, self.checks, self.owners = hashes[order], checks[order], owners[order]
+
+
 def _bucket_windows(window: int, buckets: int):
-    """Fingerprints by bucket, and windows already settled within the slice."""
+    """Fingerprints by bucket, and windows already settled within the task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = CommonWindows()
         for batch in batches:
             batch = batch.sort_by("id") if batch.num_rows else batch
-            for i, j, words in word_slices(batch.column("text"), SLICE_BYTES):
-                hashes, offsets = shingles(words, window, short=False)
+            for i, j, words in word_slices(batch.column("text")):
+                hashes, checks, offsets = fingerprints(words, window)
                 ids = np.asarray(batch.column("id").slice(i, j - i).cast(pa.int64()))
                 owners = np.repeat(ids, np.diff(offsets))
-                settled = repeated(hashes, np.zeros(0))
-                rows = [(int(ids[k]) % buckets, int(ids[k]), np.packbits(settled[offsets[k]:offsets[k + 1]]).tobytes(), None)
+                again = repeated(hashes, checks, np.zeros(0))
+                settled = again | common.earlier(hashes, checks, owners)
+                common.add(hashes[again], checks[again], owners[again])
+                rows = [(int(ids[k]) % buckets, int(ids[k]), np.packbits(settled[offsets[k]:offsets[k + 1]]).tobytes(), None, None)
                         for k in np.flatnonzero(np.add.reduceat(np.append(settled, False), offsets[:-1]) * (np.diff(offsets) > 0))]
-                hashes, owners = hashes[~settled], owners[~settled]
+                hashes, checks, owners = hashes[~settled], checks[~settled], owners[~settled]
                 bucket = (hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
                 order = np.argsort(bucket, kind="stable")
-                hashes, owners = hashes[order], owners[order]
+                hashes, checks, owners = hashes[order], checks[order], owners[order]
                 cuts = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
                 for b in np.flatnonzero(np.diff(cuts)):
                     part = slice(cuts[b], cuts[b + 1])
                     first = np.flatnonzero(np.append(True, np.diff(owners[part]) != 0))
                     runs = np.stack([owners[part][first], np.diff(np.append(first, cuts[b + 1] - cuts[b]))], 1)
-                    rows.append((int(b), None, hashes[part].tobytes(), runs.astype(np.int64).tobytes()))
+                    rows.append((int(b), None, hashes[part].tobytes(), checks[part].tobytes(), runs.astype(np.int64).tobytes()))
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(
-                        zip(*rows), (pa.int32(), pa.int64(), pa.binary(), pa.binary()))], ["bucket", "id", "data", "owners"])
+                        zip(*rows), (pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary()))],
+                        ["bucket", "id", "data", "checks", "owners"])
     return run
 
 
@@ -68,9 +108,10 @@ def _settle_bucket(group: pa.Table) -> pa.Table:
     settled = group.filter(pc.is_valid(group.column("id")))
     group = group.filter(pc.is_null(group.column("id")))
     hashes = np.frombuffer(b"".join(group.column("data").to_pylist()), np.uint64)
+    checks = np.frombuffer(b"".join(group.column("checks").to_pylist()), np.uint32)
     runs = np.frombuffer(b"".join(group.column("owners").to_pylist()), np.int64).reshape(-1, 2)
     owners = np.repeat(runs[:, 0], runs[:, 1])
-    marks = repeated(hashes, owners)
+    marks = repeated(hashes, checks, owners)
     hashes, owners = hashes[marks], owners[marks]
     order = np.argsort(owners, kind="stable")
     ids, starts = np.unique(owners[order], return_index=True)
@@ -93,8 +134,9 @@ def covered(windows: np.ndarray, window: int, words: int) -> np.ndarray:
 def _cut(window: int, names: list[str], text_column: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(names.index(text_column))
-            inside, elsewhere = batch.column(len(names)).to_pylist(), batch.column(len(names) + 1).to_pylist()
+            columns = batch.column("row").flatten()
+            texts = columns[names.index(text_column)]
+            inside, elsewhere = batch.column("inside").to_pylist(), batch.column("elsewhere").to_pylist()
             kept, total, removed = [], [], []
             for i, j, words in word_slices(texts):
                 hashes, offsets = shingles(words, window, short=False)
@@ -112,7 +154,7 @@ def _cut(window: int, names: list[str], text_column: str):
                     removed.append(int(gone.sum()))
                     kept.append(b" ".join(compress((text or "").encode().split(), ~gone)).decode())
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:len(names)], pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
+                [*columns, pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
                 [*names, "n_words", "n_removed", "kept_text"])
     return run
 
@@ -131,11 +173,12 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     windows = rows.mapInArrow(_bucket_windows(window, size // BUCKET_BYTES + 1),
-                              "bucket int, id long, data binary, owners binary")
+                              "bucket int, id long, data binary, checks binary, owners binary")
     marks = windows.groupBy("bucket").applyInArrow(_settle_bucket, "id long, inside binary, elsewhere binary")
-    marks = keep(marks.groupBy("id").agg(F.collect_list("inside").alias("_inside"), F.collect_list("elsewhere").alias("_elsewhere"))
-                 .withColumnRenamed("id", "_id"), "passages/marks")
-    joined = docs.join(marks, F.col(id_column).cast("long") == F.col("_id"), "left").drop("_id")
+    marks = keep(marks.groupBy("id").agg(F.collect_list("inside").alias("inside"), F.collect_list("elsewhere").alias("elsewhere")),
+                 "passages/marks")
+    # The documents' own columns stay inside one, so they can have any name.
+    joined = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_column).cast("long").alias("id")).join(marks, "id", "left")
     added = {"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long"), "kept_text": F.lit("")}
     return joined.mapInArrow(_cut(window, docs.columns, text_column), docs.withColumns(added).schema)
 
