@@ -43,8 +43,10 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target shares."""
-    taken = keep(mix_sources(docs).where("copies > 0").select("doc_id", "copies").dropDuplicates(["doc_id"]), "mixing/taken")
-    return docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    mixed = mix_sources(docs.select("doc_id", "source", "text"))
+    taken = keep(mixed.where("copies > 0").select("doc_id", "copies").dropDuplicates(["doc_id"]), "mixing/taken")
+    return docs.select("doc_id", F.struct(*docs.columns).alias("row")).join(taken, "doc_id").select(
+        "row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
