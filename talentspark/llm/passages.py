@@ -1,23 +1,22 @@
 """Remove passages that an earlier document already has.
 
 A passage is a run of at least ``WINDOW_WORDS`` words.  Every window of that
-many words gets a fingerprint of 96 bits.  Tasks first settle the windows that
-repeat among their own documents, and send one fingerprint of each distinct
-window to the bucket its value belongs to.  A bucket finds the documents whose
-window an earlier document has too.  So a window shared by very many documents
-reaches a bucket about once per task, not once per document, and a bucket has a
-fixed size.
+many words gets two hashes: one chooses its bucket, the other one is compared
+there.  Tasks read documents in slices.  They first settle the windows that
+repeat among their own documents, and send the others to their buckets.  A
+bucket finds the windows that an earlier document has too and answers every
+slice.  So a window shared by very many documents reaches a bucket about once
+per task, not once per document, and buckets and slices have a fixed size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import replace
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from talentspark.llm.tables import corpus_table, keep
@@ -29,130 +28,138 @@ BUCKET_BYTES = 8_000_000
 # Windows common among a task's documents that it remembers from slice to slice.
 REMEMBERED_WINDOWS = 500_000
 
+_SENT = "bucket int, slice long, ids array<long>, counts array<int>, places array<int>, hashes array<long>"
+_FOUND = "slice long, ids array<long>, places array<int>"
 
-def fingerprints(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Two independent hashes of every window, of 64 and 32 bits, and the offsets between the texts' windows."""
+
+def window_hashes(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Two independent 64-bit hashes of every window, and the offsets between the texts' windows."""
     hashes, offsets = shingles(words, window, short=False)
-    checks, _ = shingles(replace(words, hashes=mix(words.hashes + np.uint64(1))), window, short=False)
-    return hashes, checks.astype(np.uint32), offsets
+    return hashes, mix(hashes ^ shingles(Words(mix(words.hashes + np.uint64(1)), words.starts, words.ends, words.first, words.sums),
+                                         window, short=False)[0]), offsets
 
 
-def repeated(hashes: np.ndarray, checks: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """Marks every window that occurs earlier: with a smaller owner, or before it in the array."""
+def repeated(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Marks every hash that occurs earlier: with a smaller owner, or before it in the array."""
     order = np.lexsort((owners, hashes)) if len(owners) and (np.diff(owners) < 0).any() else np.argsort(hashes, kind="stable")
     marks = np.zeros(len(hashes), bool)
-    later, before = order[1:], order[:-1]
-    marks[later] = (hashes[later] == hashes[before]) & (checks[later] == checks[before])
+    marks[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
     return marks
 
 
 class CommonWindows:
-    """The windows that a task met more than once, each with the smallest owner so far."""
+    """Windows that a task met more than once, each with the smallest owner that repeated it."""
 
     def __init__(self):
-        self.hashes, self.checks, self.owners = np.zeros(0, np.uint64), np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        self.hashes, self.owners = np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
-    def earlier(self, hashes: np.ndarray, checks: np.ndarray, owners: np.ndarray) -> np.ndarray:
-        """Marks the windows that a remembered smaller owner has."""
+    def earlier(self, hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """Marks the windows that a smaller owner is known to have."""
         if not len(self.hashes):
             return np.zeros(len(hashes), bool)
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return (self.hashes[at] == hashes) & (self.checks[at] == checks) & (self.owners[at] < owners)
-
-    def add(self, hashes: np.ndarray, checks: np.ndarray, owners: np.ndarray) -> None:
-        if not len(hashes):
-            return
-        if len(self.hashes) > REMEMBERED_WINDOWS:
-            self.__init__()
-        hashes, checks, owners = (np.concatenate(pair) for pair in (
-            (self.hashes, hashes), (self.checks, checks), (self.owners, owners)))
+        return (self.hashes[at] == hashes) & (self.owners[at] < owners)
+
+    def add(self, hashes: np.ndarray, owners: np.ndarray) -> None:
+        if len(self.hashes) <= REMEMBERED_WINDOWS:
+            hashes, owners = np.concatenate([self.hashes, hashes]), np.concatenate([self.owners, owners])
         order = np.lexsort((owners, hashes))
-        order = order[np.append(True, np.diff(hashes[order]) != 0)]
-        self.hashes, self.checks, self.owners = hashes[order], checks[order], owners[order]
+        order = order[np.flatnonzero(np.append(True, np.diff(hashes[order]) != 0)[:len(order)])]
+        self.hashes, self.owners = hashes[order], owners[order]
+
 
+def _lists(groups: np.ndarray, count: int, values: np.ndarray, kind: pa.DataType) -> pa.ListArray:
+    """Lists of the values of groups 0 to ``count - 1``; ``groups`` ascends."""
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(groups, np.arange(count + 1)), pa.int32()), pa.array(values, kind))
 
-def _bucket_windows(window: int, buckets: int):
-    """Fingerprints by bucket, and windows already settled within the task."""
+
+def _send_windows(window: int, buckets: int):
+    """Per slice, the windows of every bucket, and those already settled (without hashes)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = CommonWindows()
+        common, number = CommonWindows(), TaskContext.get().partitionId() << 32
         for batch in batches:
             batch = batch.sort_by("id") if batch.num_rows else batch
             for i, j, words in word_slices(batch.column("text")):
-                hashes, checks, offsets = fingerprints(words, window)
+                hashes, others, offsets = window_hashes(words, window)
                 ids = np.asarray(batch.column("id").slice(i, j - i).cast(pa.int64()))
                 owners = np.repeat(ids, np.diff(offsets))
-                again = repeated(hashes, checks, np.zeros(0))
-                settled = again | common.earlier(hashes, checks, owners)
-                common.add(hashes[again], checks[again], owners[again])
-                rows = [(int(ids[k]) % buckets, int(ids[k]), np.packbits(settled[offsets[k]:offsets[k + 1]]).tobytes(), None, None)
-                        for k in np.flatnonzero(np.add.reduceat(np.append(settled, False), offsets[:-1]) * (np.diff(offsets) > 0))]
-                hashes, checks, owners = hashes[~settled], checks[~settled], owners[~settled]
-                bucket = (hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+                places = np.arange(len(hashes)) - np.repeat(offsets[:-1], np.diff(offsets))
+                again = repeated(hashes, np.zeros(0))
+                settled = again | common.earlier(hashes, owners)
+                common.add(hashes[again], owners[again])
+                # Bucket numbers; what is settled passes through any bucket, in a list of its own.
+                bucket = ((others >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+                bucket[settled] = buckets
                 order = np.argsort(bucket, kind="stable")
-                hashes, checks, owners = hashes[order], checks[order], owners[order]
-                cuts = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
-                for b in np.flatnonzero(np.diff(cuts)):
-                    part = slice(cuts[b], cuts[b + 1])
-                    first = np.flatnonzero(np.append(True, np.diff(owners[part]) != 0))
-                    runs = np.stack([owners[part][first], np.diff(np.append(first, cuts[b + 1] - cuts[b]))], 1)
-                    rows.append((int(b), None, hashes[part].tobytes(), checks[part].tobytes(), runs.astype(np.int64).tobytes()))
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(
-                        zip(*rows), (pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary()))],
-                        ["bucket", "id", "data", "checks", "owners"])
+                bucket, owners, places, hashes = bucket[order], owners[order], places[order], hashes[order]
+                used, group = np.unique(bucket, return_inverse=True)
+                first = np.flatnonzero(np.append(True, (np.diff(owners) != 0) | (np.diff(group) != 0))[:len(owners)])
+                data = int(np.searchsorted(bucket, buckets))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.where(used == buckets, number % buckets, used), pa.int32()),
+                    pa.array(np.full(len(used), number), pa.int64()),
+                    _lists(group[first], len(used), owners[first], pa.int64()),
+                    _lists(group[first], len(used), np.diff(np.append(first, len(owners))), pa.int32()),
+                    _lists(group, len(used), places, pa.int32()),
+                    _lists(group[:data], len(used), hashes[:data].view(np.int64), pa.int64())],
+                    ["bucket", "slice", "ids", "counts", "places", "hashes"])
+                number += 1
     return run
 
 
+def _flat(group: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a list column, and the number of each row's values."""
+    column = group.column(name).combine_chunks()
+    column = column if isinstance(column, pa.Array) else pa.concat_arrays(column.chunks)
+    return np.asarray(column.flatten()), np.asarray(column.value_lengths())
+
+
 def _settle_bucket(group: pa.Table) -> pa.Table:
-    """By document, the fingerprints of a bucket that an earlier document has too; what is settled passes through."""
-    settled = group.filter(pc.is_valid(group.column("id")))
-    group = group.filter(pc.is_null(group.column("id")))
-    hashes = np.frombuffer(b"".join(group.column("data").to_pylist()), np.uint64)
-    checks = np.frombuffer(b"".join(group.column("checks").to_pylist()), np.uint32)
-    runs = np.frombuffer(b"".join(group.column("owners").to_pylist()), np.int64).reshape(-1, 2)
-    owners = np.repeat(runs[:, 0], runs[:, 1])
-    marks = repeated(hashes, checks, owners)
-    hashes, owners = hashes[marks], owners[marks]
-    order = np.argsort(owners, kind="stable")
-    ids, starts = np.unique(owners[order], return_index=True)
-    found = [part.tobytes() for part in np.split(hashes[order], starts[1:])] if len(ids) else []
-    inside = settled.column("data").to_pylist()
-    return pa.table({"id": pa.array(settled.column("id").to_pylist() + ids.tolist(), pa.int64()),
-                     "inside": pa.array(inside + [None] * len(found), pa.binary()),
-                     "elsewhere": pa.array([None] * len(inside) + found, pa.binary())})
-
-
-def covered(windows: np.ndarray, window: int, words: int) -> np.ndarray:
-    """Marks the words that lie in a marked window."""
-    steps = np.zeros(words + 1, np.int64)
-    starts = np.flatnonzero(windows)
-    steps[starts] += 1
-    steps[starts + window] -= 1
-    return np.cumsum(steps[:-1]) > 0
-
-
-def _cut(window: int, names: list[str], text_column: str):
+    """The windows of every slice that an earlier document has too; what is settled passes through."""
+    ids, _ = _flat(group, "ids")
+    counts, _ = _flat(group, "counts")
+    places, sizes = _flat(group, "places")
+    hashes, compared = _flat(group, "hashes")
+    owners, rows = np.repeat(ids, counts), np.repeat(np.arange(len(sizes)), sizes)
+    marks = np.ones(len(owners), bool)
+    open_windows = np.repeat(compared > 0, sizes)
+    marks[open_windows] = repeated(hashes, owners[open_windows])
+    used, found = np.unique(rows[marks], return_inverse=True)
+    return pa.table({"slice": group.column("slice").take(pa.array(used)), "ids": _lists(found, len(used), owners[marks], pa.int64()),
+                     "places": _lists(found, len(used), places[marks], pa.int32())})
+
+
+def _by_document(window: int):
+    """From all found windows of a slice to the stretches of words that they cover in each document."""
+    def run(group: pa.Table) -> pa.Table:
+        ids, places = _flat(group, "ids")[0], _flat(group, "places")[0]
+        order = np.lexsort((places, ids))
+        ids, places = ids[order], places[order]
+        starts = np.append(True, (np.diff(ids) != 0) | (np.diff(places) > window))[:len(ids)]
+        ends = np.append(starts[1:], True)[:len(ids)]
+        found, document = np.unique(ids[starts], return_inverse=True)
+        return pa.table({"id": pa.array(found, pa.int64()), "begins": _lists(document, len(found), places[starts], pa.int32()),
+                         "ends": _lists(document, len(found), places[ends] + window, pa.int32())})
+    return run
+
+
+def _cut(names: list[str], text_column: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = batch.column("row").flatten()
-            texts = columns[names.index(text_column)]
-            inside, elsewhere = batch.column("inside").to_pylist(), batch.column("elsewhere").to_pylist()
             kept, total, removed = [], [], []
-            for i, j, words in word_slices(texts):
-                hashes, offsets = shingles(words, window, short=False)
-                counts = words.counts()
-                for k in range(j - i):
-                    text = texts[i + k].as_py()
-                    gone = np.zeros(counts[k], bool)
-                    own = hashes[offsets[k]:offsets[k + 1]]
-                    if len(own) and (inside[i + k] or elsewhere[i + k]):
-                        marks = np.isin(own, np.frombuffer(b"".join(elsewhere[i + k] or ()), np.uint64))
-                        for bits in inside[i + k] or ():
-                            marks |= np.unpackbits(np.frombuffer(bits, np.uint8), count=len(own)).astype(bool)
-                        gone = covered(marks, window, counts[k])
-                    total.append(int(counts[k]))
-                    removed.append(int(gone.sum()))
-                    kept.append(b" ".join(compress((text or "").encode().split(), ~gone)).decode())
+            for text, begins, ends in zip(columns[names.index(text_column)], batch.column("begins").to_pylist(),
+                                          batch.column("ends").to_pylist()):
+                words = (text.as_py() or "").encode().split()
+                total.append(len(words))
+                if begins:
+                    stay = np.ones(len(words), bool)
+                    for some in zip(begins, ends):
+                        for a, b in zip(*some):
+                            stay[a:b] = False
+                    words = list(compress(words, stay))
+                removed.append(total[-1] - len(words))
+                kept.append(b" ".join(words).decode())
             yield pa.RecordBatch.from_arrays(
                 [*columns, pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
                 [*names, "n_words", "n_removed", "kept_text"])
@@ -172,15 +179,15 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     docs = docs.drop("n_words", "n_removed", "kept_text").where(F.col(id_column).isNotNull())
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    windows = rows.mapInArrow(_bucket_windows(window, size // BUCKET_BYTES + 1),
-                              "bucket int, id long, data binary, checks binary, owners binary")
-    marks = windows.groupBy("bucket").applyInArrow(_settle_bucket, "id long, inside binary, elsewhere binary")
-    marks = keep(marks.groupBy("id").agg(F.collect_list("inside").alias("inside"), F.collect_list("elsewhere").alias("elsewhere")),
-                 "passages/marks")
+    found = rows.mapInArrow(_send_windows(window, size // BUCKET_BYTES + 1), _SENT).groupBy("bucket").applyInArrow(
+        _settle_bucket, _FOUND)
+    stretches = found.groupBy("slice").applyInArrow(_by_document(window), "id long, begins array<int>, ends array<int>")
+    stretches = keep(stretches.groupBy("id").agg(F.collect_list("begins").alias("begins"), F.collect_list("ends").alias("ends")),
+                     "passages/stretches")
     # The documents' own columns stay inside one, so they can have any name.
-    joined = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_column).cast("long").alias("id")).join(marks, "id", "left")
+    joined = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_column).cast("long").alias("id")).join(stretches, "id", "left")
     added = {"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long"), "kept_text": F.lit("")}
-    return joined.mapInArrow(_cut(window, docs.columns, text_column), docs.withColumns(added).schema)
+    return joined.mapInArrow(_cut(docs.columns, text_column), docs.withColumns(added).schema)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

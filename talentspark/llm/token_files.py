@@ -34,38 +34,52 @@ ROW_GROUP_BYTES = 32_000_000
 PAGE_BYTES = 256_000
 # Texts are encoded in groups of about this many characters; longer ones in steps of so many pieces.
 GROUP_CHARS = 1_000_000
-PIECES_AT_ONCE = 500_000
-# Pieces whose ids a task remembers at a time.
-REMEMBERED_PIECES = 1_000_000
+PIECES_AT_ONCE = 200_000
+# A task remembers the ids of at most twice as many pieces, those in recent use first.
+REMEMBERED_PIECES = 250_000
 
 # Unicode white space.  The tokenizer never joins characters across the cuts between these pieces.
 _SPACE = r"\t-\r \u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECE = re.compile(rf" ?[^\W_]+| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 
+# The characters that stand for the 256 bytes: printable ones for themselves, the others follow from U+0100 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_CHARACTERS = dict(zip((byte for byte in range(256) if byte not in _PRINTABLE), range(256, 512)))
+
+
 class ByteLevelEncoder:
     """Encodes whole texts with a byte-level BPE tokenizer file, each distinct piece of text once.
 
-    Strings that look like special tokens are ordinary text.
+    A piece of letters alone is one unit of the tokenizer's model and goes
+    straight to it; others take the way through the whole tokenizer.  Strings
+    that look like special tokens are ordinary text.
     """
 
     def __init__(self, path: str | None = None):
         with open(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
             self.settings = file.read()
-        self.tokenizer, self.known = None, {}
+        self.tokenizer, self.known, self.older = None, {}, {}
 
     def __getstate__(self):
-        return {"settings": self.settings, "tokenizer": None, "known": {}}
+        return {"settings": self.settings, "tokenizer": None, "known": {}, "older": {}}
 
     def _join(self, texts: list[list[str]]) -> list[bytes]:
         if self.tokenizer is None:
             self.tokenizer = Tokenizer.from_str(self.settings)
             self.tokenizer.encode_special_tokens = True
         if len(self.known) > REMEMBERED_PIECES:
-            self.known.clear()
-        new = list(set(chain.from_iterable(texts)).difference(self.known))
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update(zip(new, [array("i", ids.ids).tobytes() for ids in found]))
+            self.known, self.older = {}, self.known
+        new, model = set(chain.from_iterable(texts)).difference(self.known), self.tokenizer.model
+        for piece in new:
+            if piece in self.older:
+                self.known[piece] = self.older[piece]
+                continue
+            if piece.isalpha() or (piece[0] == " " and piece[1:].isalpha()):
+                found = [token.id for token in model.tokenize(piece.encode().decode("latin-1").translate(_BYTE_CHARACTERS))]
+            else:
+                found = self.tokenizer.encode(piece, add_special_tokens=False).ids
+            self.known[piece] = array("i", found).tobytes()
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in texts]
 
     def encode(self, texts: list[str]) -> list[bytes]:
