@@ -3,10 +3,10 @@
 A passage is a run of at least ``WINDOW_WORDS`` words.  Every window of that
 many words gets two hashes: one chooses its bucket, the other one is compared
 there.  Tasks read documents in slices.  They first settle the windows that
-repeat among their own documents, and send the others to their buckets.  A
-bucket finds the windows that an earlier document has too and answers every
-slice.  So a window shared by very many documents reaches a bucket about once
-per task, not once per document, and buckets and slices have a fixed size.
+repeat within a slice, and send the others to their buckets.  A bucket finds the
+windows that an earlier document has too and answers every slice.  So a window
+shared by very many documents reaches a bucket once per slice, not once per
+document, and buckets and slices have a fixed size.
 """
 
 from __future__ import annotations
@@ -24,9 +24,7 @@ from talentspark.llm.words import Words, mix, shingles, word_slices
 
 WINDOW_WORDS = 20
 # Text whose windows share a bucket.
-BUCKET_BYTES = 8_000_000
-# Windows common among a task's documents that it remembers from slice to slice.
-REMEMBERED_WINDOWS = 500_000
+BUCKET_BYTES = 6_000_000
 
 _SENT = "bucket int, slice long, ids array<long>, counts array<int>, places array<int>, hashes array<long>"
 _FOUND = "slice long, ids array<long>, places array<int>"
@@ -47,27 +45,6 @@ def repeated(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
     return marks
 
 
-class CommonWindows:
-    """Windows that a task met more than once, each with the smallest owner that repeated it."""
-
-    def __init__(self):
-        self.hashes, self.owners = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-
-    def earlier(self, hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
-        """Marks the windows that a smaller owner is known to have."""
-        if not len(self.hashes):
-            return np.zeros(len(hashes), bool)
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return (self.hashes[at] == hashes) & (self.owners[at] < owners)
-
-    def add(self, hashes: np.ndarray, owners: np.ndarray) -> None:
-        if len(self.hashes) <= REMEMBERED_WINDOWS:
-            hashes, owners = np.concatenate([self.hashes, hashes]), np.concatenate([self.owners, owners])
-        order = np.lexsort((owners, hashes))
-        order = order[np.flatnonzero(np.append(True, np.diff(hashes[order]) != 0)[:len(order)])]
-        self.hashes, self.owners = hashes[order], owners[order]
-
-
 def _lists(groups: np.ndarray, count: int, values: np.ndarray, kind: pa.DataType) -> pa.ListArray:
     """Lists of the values of groups 0 to ``count - 1``; ``groups`` ascends."""
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(groups, np.arange(count + 1)), pa.int32()), pa.array(values, kind))
@@ -76,7 +53,7 @@ def _lists(groups: np.ndarray, count: int, values: np.ndarray, kind: pa.DataType
 def _send_windows(window: int, buckets: int):
     """Per slice, the windows of every bucket, and those already settled (without hashes)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, number = CommonWindows(), TaskContext.get().partitionId() << 32
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
             batch = batch.sort_by("id") if batch.num_rows else batch
             for i, j, words in word_slices(batch.column("text")):
@@ -84,9 +61,7 @@ def _send_windows(window: int, buckets: int):
                 ids = np.asarray(batch.column("id").slice(i, j - i).cast(pa.int64()))
                 owners = np.repeat(ids, np.diff(offsets))
                 places = np.arange(len(hashes)) - np.repeat(offsets[:-1], np.diff(offsets))
-                again = repeated(hashes, np.zeros(0))
-                settled = again | common.earlier(hashes, owners)
-                common.add(hashes[again], owners[again])
+                settled = repeated(hashes, np.zeros(0))
                 # Bucket numbers; what is settled passes through any bucket, in a list of its own.
                 bucket = ((others >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
                 bucket[settled] = buckets

@@ -15,11 +15,12 @@ import os
 import re
 import zlib
 from array import array
-from collections.abc import Iterator
-from itertools import chain, islice
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
 
@@ -30,13 +31,13 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 # Text whose token ids share a file, and the sizes of the files' row groups and pages.
 FILE_TEXT_BYTES = 64_000_000
-ROW_GROUP_BYTES = 32_000_000
+ROW_GROUP_BYTES = 16_000_000
 PAGE_BYTES = 256_000
-# Texts are encoded in groups of about this many characters; longer ones in steps of so many pieces.
+# Ids leave a task in groups of about so much text; longer texts are encoded in steps of so many pieces.
 GROUP_CHARS = 1_000_000
 PIECES_AT_ONCE = 200_000
 # A task remembers the ids of at most twice as many pieces, those in recent use first.
-REMEMBERED_PIECES = 250_000
+REMEMBERED_PIECES = 200_000
 
 # Unicode white space.  The tokenizer never joins characters across the cuts between these pieces.
 _SPACE = r"\t-\r \u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -48,52 +49,67 @@ _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTE_CHARACTERS = dict(zip((byte for byte in range(256) if byte not in _PRINTABLE), range(256, 512)))
 
 
+class _Pieces(dict):
+    """The ids of pieces of text, found when first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer, self.model, self.older = tokenizer, tokenizer.model, {}
+
+    def __missing__(self, piece: str) -> bytes:
+        found = self.older.get(piece)
+        if found is None:
+            if piece.isalpha() or (piece[0] == " " and piece[1:].isalpha()):
+                # A piece of letters alone is one unit of the model, which knows it by the characters of its bytes.
+                ids = [token.id for token in self.model.tokenize(piece.encode().decode("latin-1").translate(_BYTE_CHARACTERS))]
+            else:
+                ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+            found = array("i", ids).tobytes()
+        self[piece] = found
+        return found
+
+    def join(self, pieces: Iterable[str]) -> bytes:
+        return b"".join(map(self.__getitem__, pieces))
+
+    def forget(self) -> None:
+        """Keep at most twice ``REMEMBERED_PIECES``: those met since the last time, and those before them."""
+        if len(self) > REMEMBERED_PIECES:
+            self.older = dict(self)
+            self.clear()
+
+
 class ByteLevelEncoder:
     """Encodes whole texts with a byte-level BPE tokenizer file, each distinct piece of text once.
 
-    A piece of letters alone is one unit of the tokenizer's model and goes
-    straight to it; others take the way through the whole tokenizer.  Strings
-    that look like special tokens are ordinary text.
+    Strings that look like special tokens are ordinary text.
     """
 
     def __init__(self, path: str | None = None):
         with open(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
             self.settings = file.read()
-        self.tokenizer, self.known, self.older = None, {}, {}
+        self.pieces = None
 
     def __getstate__(self):
-        return {"settings": self.settings, "tokenizer": None, "known": {}, "older": {}}
-
-    def _join(self, texts: list[list[str]]) -> list[bytes]:
-        if self.tokenizer is None:
-            self.tokenizer = Tokenizer.from_str(self.settings)
-            self.tokenizer.encode_special_tokens = True
-        if len(self.known) > REMEMBERED_PIECES:
-            self.known, self.older = {}, self.known
-        new, model = set(chain.from_iterable(texts)).difference(self.known), self.tokenizer.model
-        for piece in new:
-            if piece in self.older:
-                self.known[piece] = self.older[piece]
-                continue
-            if piece.isalpha() or (piece[0] == " " and piece[1:].isalpha()):
-                found = [token.id for token in model.tokenize(piece.encode().decode("latin-1").translate(_BYTE_CHARACTERS))]
-            else:
-                found = self.tokenizer.encode(piece, add_special_tokens=False).ids
-            self.known[piece] = array("i", found).tobytes()
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in texts]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of every text as 32-bit integers."""
-        if len(texts) > 1 or sum(map(len, texts)) <= GROUP_CHARS:
-            return self._join([_PIECE.findall(text) for text in texts])
-        pieces, found = (match.group() for match in _PIECE.finditer(texts[0])), []
-        while some := list(islice(pieces, PIECES_AT_ONCE)):
-            found += self._join([some])
-        return [b"".join(found)]
+        return {"settings": self.settings, "pieces": None}
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as 32-bit integers."""
+        if self.pieces is None:
+            tokenizer = Tokenizer.from_str(self.settings)
+            tokenizer.encode_special_tokens = True
+            self.pieces = _Pieces(tokenizer)
+        self.pieces.forget()
+        if len(text) <= GROUP_CHARS:
+            return self.pieces.join(_PIECE.findall(text))
+        matches, found = _PIECE.finditer(text), []
+        while some := [match.group() for match in islice(matches, PIECES_AT_ONCE)]:
+            found.append(self.pieces.join(some))
+            self.pieces.forget()
+        return b"".join(found)
 
 
 def _groups(sizes: list[int]) -> Iterator[tuple[int, int]]:
-    """Consecutive rows that together have at most ``GROUP_CHARS`` characters; a longer text is alone."""
+    """Consecutive rows whose texts have at most ``GROUP_CHARS`` bytes together; a longer text is alone."""
     start = total = 0
     for i, size in enumerate(sizes):
         if i > start and total + size > GROUP_CHARS:
@@ -110,9 +126,9 @@ def _encode(encoder: ByteLevelEncoder, end_id: int, text_column: str, names: lis
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         position = 0
         for batch in batches:
-            texts = [text or "" for text in batch.column(text_column).to_pylist()]
-            for i, j in _groups([len(text) for text in texts]):
-                ids = [found + end for found in encoder.encode(texts[i:j])]
+            texts = batch.column(text_column)
+            for i, j in _groups(pc.fill_null(pc.binary_length(texts), 0).to_pylist()):
+                ids = [encoder.encode(text.as_py() or "") + end for text in texts.slice(i, j - i)]
                 offsets = np.cumsum([0, *map(len, ids)]) // 4
                 tokens = pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(ids), np.int32))
                 yield pa.RecordBatch.from_arrays(
