@@ -94,6 +94,21 @@ def apply_outcomes(logs: DataFrame, updates: DataFrame) -> DataFrame:
                            for c in logs.columns])
 
 
+def changed_outcomes(logs: DataFrame, valid_feedback: DataFrame, logged_outcome: str) -> DataFrame:
+    """Rows ``id, timestamp, new_outcome`` of a stored log whose outcome differs from what all messages say.
+
+    ``logged_outcome`` is the column with the outcome a score was logged with.
+    A score that arrives late can take a message from an earlier one, which
+    then returns to that outcome.
+    """
+    updates = outcome_updates(feedback_targets(logs, valid_feedback))
+    expected = F.when(F.col("target_id").isNotNull(), F.col("new_outcome")).otherwise(F.col(logged_outcome))
+    return (logs.select("id", "timestamp", "actual_outcome", logged_outcome)
+            .join(updates, F.col("id") == F.col("target_id"), "left")
+            .filter(~expected.eqNullSafe(F.col("actual_outcome")))
+            .select("id", "timestamp", expected.alias("new_outcome")))
+
+
 def attach_feedback(logs: DataFrame, valid_feedback: DataFrame) -> DataFrame:
     return apply_outcomes(logs, outcome_updates(feedback_targets(logs, valid_feedback)))
 
@@ -140,8 +155,10 @@ def approx_distinct_applicants(logs: DataFrame, sketch_bits: int = 14) -> DataFr
 
     A theta sketch is exact up to ``2 ** sketch_bits`` applicants per group and
     within about 2 % beyond, and groups are sketched before they are shuffled.
+    An estimate above the number of scores is cut to it.
     """
     return (logs.groupBy("codigo_vaga", utc_date(F.col("timestamp")).alias("day"))
             .agg(F.count(F.lit(1)).alias("n_scores"),
                  F.theta_sketch_estimate(F.theta_sketch_agg("codigo_profissional", F.lit(sketch_bits))).alias("applicants"))
-            .select("codigo_vaga", "day", F.col("n_scores").cast("long"), F.col("applicants").cast("long")))
+            .select("codigo_vaga", "day", F.col("n_scores").cast("long"),
+                    F.least("n_scores", F.col("applicants").cast("long")).alias("applicants")))

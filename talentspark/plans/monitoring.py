@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from talentspark.functions.timeutil import utc_date
 from talentspark.operators import drift, evaluate, logs
+from talentspark.plans.prediction_log import append_scores, open_log, settle_outcomes
 from talentspark.session import run_folder
 from talentspark.sources.tables import read_table
 
@@ -36,21 +37,17 @@ def attached_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.attach_feedback(prediction_logs(spark, data_dir), valid_feedback(spark, data_dir))
 
 
-def attach_feedback(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the prediction log with outcomes attached as a new version of the log and return it.
+def attach_feedback(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Set outcomes from feedback in the lasting log at ``log_dir`` and return it.
 
-    Only ``actual_outcome`` changes; every other column is copied, so running
-    it again on its own output with the same feedback gives the same table.
+    Scores the log lacks are added first.  Only ``actual_outcome`` changes, only
+    days with a change are written again, and a rerun with the same feedback
+    writes nothing.  Without ``log_dir`` the run starts a log of its own.
     """
-    out_dir = out_dir or run_folder(spark, "attached_log")
-    store_attached_log(attached_log(spark, data_dir), out_dir)
-    return spark.read.parquet(out_dir).select(*logs.LOG_COLUMNS)
-
-
-def store_attached_log(attached: DataFrame, path: str) -> None:
-    """Write an attached log partitioned by the UTC date of its scores."""
-    (attached.withColumn("date", utc_date(F.col("timestamp")))
-     .write.mode("overwrite").partitionBy("date").parquet(path))
+    log = open_log(spark, log_dir or run_folder(spark, "attached_log"))
+    append_scores(log, prediction_logs(spark, data_dir))
+    settle_outcomes(log, valid_feedback(spark, data_dir))
+    return log.read().select(*logs.LOG_COLUMNS)
 
 
 def unmatched_feedback(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentspark.functions.text import blank_if_null, combined_text
-from talentspark.functions.timeutil import utc_date
 from talentspark.operators import prepare, recommend, requests as req
 from talentspark.operators.model import score_rows
 from talentspark.plans import common
+from talentspark.plans.prediction_log import append_scores, open_log
 from talentspark.plans.preparation import applications_with_texts
 from talentspark.session import run_folder
 from talentspark.sources import bundle
+from talentspark.sources.lasting import LastingTable
 from talentspark.sources.tables import REQUEST_APPLICANT_FIELDS, REQUEST_JOB_FIELDS, read_table
 
 
@@ -24,26 +25,29 @@ def expand_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return req.expand_requests(read_table(spark, data_dir, "score_requests"))
 
 
-def rank_and_log(spark: SparkSession, requests: DataFrame, model_dir: str, out_dir: str) -> DataFrame:
-    """Rank requests, then write ``rejected/``, ``ranked/`` and the ``prediction_log/`` rows.
+def rank_and_log(spark: SparkSession, requests: DataFrame, model_dir: str, out_dir: str, log: LastingTable) -> DataFrame:
+    """Rank requests, write ``rejected/`` and ``ranked_full/``, and add the scores to the lasting ``log``.
 
-    The log rows of a run are written by one Spark job, whose commit makes
-    them visible together, so a request's rows appear all or none.
+    A run's log rows become visible together, so a request's rows appear all
+    or none; scores that the log has already stay as they are.
     """
     model = bundle.load_model(spark, model_dir)
     req.rejected_requests(requests).write.mode("overwrite").parquet(f"{out_dir}/rejected")
     ranked = req.rank_requests(requests, model)
     ranked.write.mode("overwrite").parquet(f"{out_dir}/ranked_full")
     stored = spark.read.parquet(f"{out_dir}/ranked_full")
-    (req.prediction_log_rows(stored).withColumn("date", utc_date(F.col("timestamp")))
-     .write.mode("overwrite").partitionBy("date").parquet(f"{out_dir}/prediction_log"))
+    append_scores(log, req.prediction_log_rows(stored))
     return stored.select(*req.RANKED_COLUMNS)
 
 
-def rank_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_requests(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Score and rank every valid request, adding the scores to the lasting log at ``log_dir``.
+
+    Without ``log_dir`` the run starts a log of its own in the shared folder.
+    """
     out_dir = run_folder(spark, "rank_requests")
-    return rank_and_log(spark, read_table(spark, data_dir, "score_requests"),
-                        common.model_path(spark, data_dir), out_dir)
+    return rank_and_log(spark, read_table(spark, data_dir, "score_requests"), common.model_path(spark, data_dir), out_dir,
+                        open_log(spark, log_dir or f"{out_dir}/prediction_log"))
 
 
 def backtest(spark: SparkSession, data_dir: str) -> DataFrame:

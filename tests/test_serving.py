@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from talentspark.operators import recommend, requests as req
 from talentspark.plans import common, serving
+from talentspark.plans.prediction_log import open_log
 from talentspark.sources import bundle
 from talentspark.sources.tables import SCORE_REQUESTS
 
@@ -33,7 +34,8 @@ def test_missing_fields_reject_the_whole_request(spark):
 
 def test_ranking_laws_and_log_rows(spark, sf001, scratch_dir):
     requests = spark.read.schema(SCORE_REQUESTS).parquet(f"{sf001}/score_requests.parquet")
-    ranked = serving.rank_and_log(spark, requests, common.model_path(spark, sf001), scratch_dir)
+    ranked = serving.rank_and_log(spark, requests, common.model_path(spark, sf001), scratch_dir,
+                                  open_log(spark, f"{scratch_dir}/prediction_log"))
     rows = ranked.collect()
     by_request = {}
     for r in rows:
@@ -43,7 +45,7 @@ def test_ranking_laws_and_log_rows(spark, sf001, scratch_dir):
         assert [r["rank"] for r in items] == list(range(1, len(items) + 1))
         assert all(a["probability"] >= b["probability"] for a, b in zip(items, items[1:]))
     assert len(rows) == req.expand_requests(requests).count()
-    logged = spark.read.parquet(f"{scratch_dir}/prediction_log")
+    logged = open_log(spark, f"{scratch_dir}/prediction_log").read()
     assert logged.count() == len(rows)
     assert logged.filter(F.col("actual_outcome").isNotNull()).count() == 0
     assert logged.select("id").distinct().count() == len(rows)

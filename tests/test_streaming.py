@@ -22,7 +22,7 @@ def staged_folder(source: str, target: str, streamed: str, parts: int, order: st
     os.makedirs(target, exist_ok=True)
     for name in STATIC:
         if name != streamed:
-            shutil.copy(f"{source}/{name}.parquet", f"{target}/{name}.parquet")
+            shutil.copyfile(f"{source}/{name}.parquet", f"{target}/{name}.parquet")
     table = pq.read_table(f"{source}/{streamed}.parquet")
     if order:
         table = table.sort_by(order)
