@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 from talentspark.functions.rows import inline_rows
 from talentspark.functions.vocab import DECISION_THRESHOLD
 
-N_SCORE_BUCKETS = 4096
-
 
 def ratio(num: Column, den: Column) -> Column:
     """num / den, with 0 for 0/0."""
@@ -60,20 +58,20 @@ def classification_report(scored: DataFrame, threshold: float = DECISION_THRESHO
         "label", "precision", "recall", "f1_score", F.col("support").cast("long").alias("support"))
 
 
-def score_counts(scored: DataFrame, n_buckets: int = N_SCORE_BUCKETS) -> DataFrame:
+def score_counts(scored: DataFrame) -> DataFrame:
     """Per distinct score: positives, negatives, both counted at or above it, and the class totals.
 
-    Output ``score, pos, neg, pos_ge, neg_ge, n_pos, n_neg``.  Scores are
-    probabilities; any value outside [0, 1] falls into the end buckets, which
-    keeps the result exact.
+    Output ``score, pos, neg, pos_ge, neg_ge, n_pos, n_neg``.  Scores are cut
+    into ranges of about equally many distinct values, wherever they lie, so no
+    range gathers most of them.
     """
     per_score = scored.groupBy("score").agg(
         F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") != 1).alias("neg"))
-    bucket = F.least(F.greatest(F.floor(F.col("score") * n_buckets), F.lit(0)), F.lit(n_buckets - 1))
-    per_score = per_score.withColumn("bucket", bucket.cast("int"))
+    # Range partitions hold the highest scores first; storing them keeps each score's range.
+    per_score = per_score.repartitionByRange(F.desc("score")).withColumn("bucket", F.spark_partition_id()).checkpoint()
     totals = per_score.groupBy("bucket").agg(F.sum("pos").alias("b_pos"), F.sum("neg").alias("b_neg"))
-    above = Window.orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    above = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = totals.select("bucket",
                             F.coalesce(F.sum("b_pos").over(above), F.lit(0)).alias("off_pos"),
                             F.coalesce(F.sum("b_neg").over(above), F.lit(0)).alias("off_neg"),
@@ -171,3 +169,28 @@ def calibration(scored: DataFrame, n_bins: int = 10) -> DataFrame:
                  F.avg(F.col("label").cast("double")).alias("observed_rate"))
             .select("bin", (F.col("bin") / F.lit(float(n_bins))).alias("bin_start"),
                     F.col("n").cast("long"), "mean_score", "observed_rate"))
+
+
+def group_selection(attached: DataFrame, applicants: DataFrame, threshold: float = DECISION_THRESHOLD) -> DataFrame:
+    """How the model treats groups of applicants by disability and by ten years of age.
+
+    One row per attribute and group: scores, selected ones and their rate, that
+    rate over the best known group's rate, hires, and the share of them that
+    was selected.  Unknown values form the group "", which is never the best.
+    All attributes are counted in one pass over the log.
+    """
+    decade = (F.floor(F.col("idade") / 10) * 10).cast("string")
+    groups = applicants.select("codigo_profissional", F.col("pcd"), decade.alias("idade"))
+    selected, hired = F.col("predicted_probability") >= threshold, F.col("actual_outcome")
+    counted = (attached.select("codigo_profissional", selected.alias("chosen"), hired.alias("hired"))
+               .join(groups, "codigo_profissional", "left")
+               .select("chosen", "hired", inline_rows(["attribute", "group_value"], [
+                   (name, F.coalesce(name, F.lit(""))) for name in ("pcd", "idade")]))
+               .groupBy("attribute", "group_value")
+               .agg(F.count("*").alias("n_scored"), F.count_if("chosen").alias("selected"), F.count_if("hired").alias("n_hired"),
+                    F.count_if(F.col("chosen") & F.col("hired")).alias("found"))
+               .withColumn("selection_rate", F.col("selected") / F.col("n_scored")))
+    best = F.max(F.when(F.col("group_value") != "", F.col("selection_rate"))).over(Window.partitionBy("attribute"))
+    return counted.select("attribute", "group_value", "n_scored", "selected", "selection_rate",
+                          F.try_divide("selection_rate", best).alias("impact_ratio"), "n_hired",
+                          F.try_divide("found", "n_hired").alias("recall"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentspark.functions.timeutil import utc_date
-from talentspark.operators import drift, evaluate, logs
+from talentspark.operators import drift, evaluate, known_quality, logs, prepare
 from talentspark.plans.prediction_log import append_scores, open_log, settle_outcomes
 from talentspark.session import run_folder
 from talentspark.sources.tables import read_table
@@ -138,6 +138,17 @@ def daily_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "day", "n_scored", "n_labelled", "precision", "recall", "f1", "accuracy")
 
 
+def quality_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day, the live model's quality from the feedback received by its end."""
+    return known_quality.quality_as_known(prediction_logs(spark, data_dir), valid_feedback(spark, data_dir))
+
+
+def bias_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Selection rates, impact ratios and missed hires by applicants' disability and age."""
+    return evaluate.group_selection(attached_log(spark, data_dir), prepare.flatten_applicants(
+        read_table(spark, data_dir, "applicants")))
+
+
 # ------------------------------------------------------------------ reference SQL
 # DuckDB statements over the raw tables registered under their own names.
 # Drift is computed per tick by plain range predicates on the rows, not by
@@ -292,6 +303,46 @@ SELECT predicted_probability AS score, CAST(actual_outcome AS INTEGER) AS label
 FROM ({ATTACHED_LOG_SQL}) WHERE actual_outcome IS NOT NULL
 """
 
+# Every day from scratch, with the messages and scores before its end.
+QUALITY_AS_KNOWN_SQL = f"""
+WITH f AS ({VALID_FEEDBACK_SQL}),
+l AS (SELECT *, predicted_probability >= 0.7 AS pred FROM prediction_logs),
+days AS (SELECT DISTINCT date_trunc('day', t) + INTERVAL 1 DAY AS as_of
+         FROM (SELECT timestamp AS t FROM l UNION ALL SELECT feedback_ts FROM f)),
+targets AS (SELECT f.feedback_id, f.feedback_ts, f.was_hired, arg_max(l.id, (l.timestamp, l.id)) AS id
+            FROM f JOIN l ON l.codigo_vaga = f.codigo_vaga AND l.codigo_profissional = f.codigo_profissional
+                         AND l.timestamp <= f.feedback_ts GROUP BY ALL),
+told AS (SELECT as_of, id, arg_max(was_hired, (feedback_ts, feedback_id)) AS outcome
+         FROM days JOIN targets ON feedback_ts < as_of GROUP BY ALL),
+y AS (SELECT d.as_of, l.pred, coalesce(told.outcome, l.actual_outcome) AS y
+      FROM days d JOIN l ON l.timestamp < d.as_of LEFT JOIN told ON told.as_of = d.as_of AND told.id = l.id),
+c AS (SELECT days.as_of, count(y.pred) AS n_scored, count(y.y) AS n_labelled,
+             count(*) FILTER (WHERE pred AND y) * 1.0 AS tp, count(*) FILTER (WHERE pred AND NOT y) * 1.0 AS fp,
+             count(*) FILTER (WHERE NOT pred AND y) * 1.0 AS fn, count(*) FILTER (WHERE NOT pred AND NOT y) * 1.0 AS tn
+      FROM days LEFT JOIN y ON y.as_of = days.as_of GROUP BY days.as_of),
+m AS (SELECT *, coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f FROM c)
+SELECT as_of, n_scored, n_labelled,
+       CASE WHEN n_labelled > 0 THEN coalesce(tp / nullif(tp + fp, 0), 0) END AS precision,
+       CASE WHEN n_labelled > 0 THEN coalesce(tp / nullif(tp + fn, 0), 0) END AS recall,
+       CASE WHEN n_labelled > 0 THEN f END AS f1,
+       CASE WHEN n_labelled > 0 THEN (tp + tn) / n_labelled END AS accuracy,
+       CASE WHEN n_labelled > 0 THEN 0.47 - f END AS f1_drop
+FROM m
+"""
+
+BIAS_AUDIT_SQL = f"""
+WITH l AS (SELECT a.predicted_probability >= 0.7 AS pred, a.actual_outcome AS y, p.informacoes_pessoais AS who
+           FROM ({ATTACHED_LOG_SQL}) a LEFT JOIN applicants p ON p.codigo_profissional = a.codigo_profissional),
+g AS (SELECT 'pcd' AS attribute, coalesce(who.pcd, '') AS group_value, pred, y FROM l
+      UNION ALL SELECT 'idade', coalesce(CAST(CAST(floor(who.idade / 10.0) * 10 AS INTEGER) AS VARCHAR), ''), pred, y FROM l),
+c AS (SELECT attribute, group_value, count(*) AS n_scored, count(*) FILTER (WHERE pred) AS selected,
+             count(*) FILTER (WHERE y) AS n_hired, count(*) FILTER (WHERE y AND pred) AS found FROM g GROUP BY ALL),
+b AS (SELECT attribute, max(selected / n_scored) AS best FROM c WHERE group_value <> '' GROUP BY attribute)
+SELECT c.attribute, group_value, n_scored, selected, selected / n_scored AS selection_rate,
+       selected / n_scored / nullif(best, 0) AS impact_ratio, n_hired, found / nullif(n_hired, 0) AS recall
+FROM c LEFT JOIN b ON b.attribute = c.attribute
+"""
+
 CLASSIFICATION_REPORT_SQL = f"""
 WITH s AS ({LABELLED_SCORES_SQL}),
 c AS (SELECT count(*) FILTER (WHERE score >= 0.7 AND label = 1) * 1.0 AS tp,

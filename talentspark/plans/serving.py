@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentspark.functions.text import blank_if_null, combined_text
-from talentspark.operators import prepare, recommend, requests as req
+from talentspark.operators import explain, prepare, recommend, requests as req
 from talentspark.operators.model import score_rows
 from talentspark.plans import common
 from talentspark.plans.prediction_log import append_scores, open_log
@@ -50,6 +50,13 @@ def rank_requests(spark: SparkSession, data_dir: str, log_dir: str | None = None
                         open_log(spark, log_dir or f"{out_dir}/prediction_log"))
 
 
+def explain_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five applicant features that moved each ranked applicant's score most, up or down."""
+    model = bundle.load_model(spark, common.model_path(spark, data_dir))
+    pairs = req.pair_features_input(req.expand_request_pairs(read_table(spark, data_dir, "score_requests")))
+    return explain.explain_pairs(pairs, model, req.PAIR_KEY)
+
+
 def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every historical application with known applicant and job; total the outcomes."""
     model = bundle.load_model(spark, common.model_path(spark, data_dir))

@@ -69,6 +69,23 @@ class LastingTable:
         """Make rows the whole content of the parts they belong to."""
         self._publish(rows, replace=True)
 
+    def replace_changed(self, rows: DataFrame) -> None:
+        """Like ``replace``, but leave parts alone whose rows are the same already.
+
+        Rows are compared by count and by the sum of their hashes.
+        """
+        rows = rows.checkpoint()
+        stored = self.read(self.parts_of(rows))
+        if stored is not None:
+            def sums(table: DataFrame) -> DataFrame:
+                return table.groupBy(self.part.alias("_part")).agg(
+                    F.count("*").alias("_rows"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).alias("_sum"))
+            changed = [row[0] for row in sums(rows).join(sums(stored), ["_part", "_rows", "_sum"], "left_anti").collect()]
+            if not changed:
+                return
+            rows = rows.where(self.part.isin(changed))
+        self.replace(rows)
+
     def _publish(self, rows: DataFrame, replace: bool) -> None:
         manifest, run = self._manifest(), uuid.uuid4().hex
         folder = f"{self.path}/data/{run}"

@@ -27,6 +27,9 @@ CASES = [
     (serving.expand_requests, serving.REQUEST_PAIRS_SQL),
     (monitoring.validate_feedback, monitoring.VALID_FEEDBACK_SQL),
     (monitoring.attach_feedback, monitoring.ATTACHED_LOG_SQL),
+    (preparation.job_posting_history, preparation.JOB_HISTORY_SQL),
+    (monitoring.quality_as_known, monitoring.QUALITY_AS_KNOWN_SQL),
+    (monitoring.bias_audit, monitoring.BIAS_AUDIT_SQL),
     (monitoring.unmatched_feedback, monitoring.UNMATCHED_FEEDBACK_SQL),
     (monitoring.latest_prediction, monitoring.LATEST_PREDICTION_SQL),
     (monitoring.job_shortlists, monitoring.JOB_SHORTLISTS_SQL),

@@ -56,9 +56,9 @@ def test_job_table_upsert_keeps_the_latest_export_and_is_idempotent(spark, sf001
 
 def test_attached_log_rewrite_is_idempotent(spark, sf001, scratch_dir):
     from talentspark.operators import logs
-    from talentspark.plans import monitoring
+    from talentspark.plans import monitoring, prediction_log
     once = monitoring.attach_feedback(spark, sf001, f"{scratch_dir}/v1")
-    stored = spark.read.parquet(f"{scratch_dir}/v1").drop("date")
+    stored = prediction_log.open_log(spark, f"{scratch_dir}/v1").read()
     raw = monitoring.prediction_logs(spark, sf001)
     again = logs.attach_feedback(stored.select(*raw.columns), monitoring.valid_feedback(spark, sf001))
     assert rows_of_spark(again.select(*logs.LOG_COLUMNS)) == rows_of_spark(once)
