@@ -159,8 +159,10 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     stretches = found.groupBy("slice").applyInArrow(_by_document(window), "id long, begins array<int>, ends array<int>")
     stretches = keep(stretches.groupBy("id").agg(F.collect_list("begins").alias("begins"), F.collect_list("ends").alias("ends")),
                      "passages/stretches")
-    # The documents' own columns stay inside one, so they can have any name.
-    joined = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_column).cast("long").alias("id")).join(stretches, "id", "left")
+    # The documents' own columns stay inside one, so they can have any name.  The stretches grow with the corpus, so they
+    # are merged and never broadcast.
+    joined = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_column).cast("long").alias("id")).join(
+        stretches.hint("merge"), "id", "left")
     added = {"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long"), "kept_text": F.lit("")}
     return joined.mapInArrow(_cut(docs.columns, text_column), docs.withColumns(added).schema)
 
