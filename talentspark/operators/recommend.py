@@ -39,6 +39,8 @@ def side_scores(entities: DataFrame, key: str, text_col: str, model: MatchModel,
 
 
 # Skill rows of the skill sets broadcast at most; beyond it the join is salted.
+# Margins this close can round to one probability, so candidates are kept down to it.
+MARGIN_TOLERANCE = 1e-6
 SET_SKILL_BROADCAST_ROWS = 2_000_000
 SKILL_SALT_BUCKETS = 64
 
@@ -124,7 +126,7 @@ def recommend_candidates(jobs: DataFrame, applicants: DataFrame, excluded: DataF
     # The job's k-th best candidate from the prefix bounds what a skill set must reach.
     kth = (scored_prefix.withColumn("r", F.row_number().over(
         Window.partitionBy("codigo_vaga").orderBy(F.desc("z"), F.asc("codigo_profissional"))))
-        .filter(F.col("r") == k).select("codigo_vaga", F.col("z").alias("kth_z")))
+        .filter(F.col("r") == k).select("codigo_vaga", (F.col("z") - F.lit(MARGIN_TOLERANCE)).alias("kth_z")))
     # A set sharing s skills with a job reaches at most best_base + w' * s <= best_base + w' * |S|,
     # so sets below every job's threshold are dropped before pairing them with jobs.
     thresholds = (kth.join(job_cols.select("codigo_vaga", "j_score"), "codigo_vaga")
