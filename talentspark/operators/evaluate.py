@@ -131,6 +131,19 @@ def pr_auc(scored: DataFrame) -> DataFrame:
     return counts.agg(F.when(F.max("n_pos") > 0, F.coalesce(area, F.lit(0.0))).alias("pr_auc"))
 
 
+def quality_summary(scored: DataFrame) -> DataFrame:
+    """Rows ``metric, value``: row counts, quality at the decision threshold, and both areas."""
+    report = classification_report(scored)
+    hired = report.filter(F.col("label") == "1").select(inline_rows(["metric", "value"], [
+        ("n_hired", F.col("support").cast("double")), ("precision", F.col("precision")), ("recall", F.col("recall")),
+        ("f1", F.col("f1_score"))]))
+    overall = report.filter(F.col("label") == "accuracy").select(inline_rows(["metric", "value"], [
+        ("n_rows", F.col("support").cast("double")), ("accuracy", F.col("precision"))]))
+    areas = [area.select(F.lit(name).alias("metric"), F.col(name).alias("value"))
+             for name, area in (("roc_auc", roc_auc(scored)), ("pr_auc", pr_auc(scored)))]
+    return hired.unionByName(overall).unionByName(areas[0]).unionByName(areas[1])
+
+
 def quality_by_group(scored: DataFrame, group: list, threshold: float = DECISION_THRESHOLD) -> DataFrame:
     """Counts and positive-class precision, recall, F1 and accuracy per group.
 

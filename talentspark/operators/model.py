@@ -264,6 +264,14 @@ def train_logistic_regression(vectors: DataFrame, model: MatchModel, label: str
     return model.with_coefficients(fitted.coefficients.toArray().tolist(), fitted.intercept)
 
 
+def fit_weighted(rows: DataFrame, layout: MatchModel, label: str = "contratado") -> MatchModel:
+    """Fit the classifier on all of ``rows`` with balanced class weights."""
+    weights = class_weights(rows, label).checkpoint()
+    total = weights.agg(F.sum(F.col("n_rows") * F.col("weight"))).first()[0]
+    weighted = rows.join(F.broadcast(weights.select(label, "weight")), label)
+    return train_logistic_regression(feature_vectors(weighted, layout), layout, label, total_weight=total)
+
+
 def coefficient_table(spark: SparkSession, model: MatchModel) -> DataFrame:
     rows = [(i, c) for i, c in enumerate(model.coefficients)] + [(-1, model.intercept)]
     return spark.createDataFrame(rows, "feature_index int, coefficient double")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from talentspark.operators.prepare import TRAINING_COLUMNS
+from talentspark.sources.keyed_json import read_records
 
 TRAINING_SCHEMA = T.StructType([
     T.StructField(c, T.IntegerType() if c in ("prospect_index", "contratado") else T.StringType(), True)
@@ -39,24 +40,13 @@ def read_training_csv(spark: SparkSession, path: str, schema: T.StructType = TRA
 
 
 def read_keyed_json(spark: SparkSession, path: str, record_schema: T.DataType | str) -> DataFrame:
-    """Read files shaped ``{id: record, ...}`` into ``id, record`` rows.
-
-    Each file is one JSON object, so a file cannot be split and must fit in
-    one task; malformed files fail the read.  Rows are redistributed after
-    exploding so later steps run in parallel.  JSON Lines or Parquet should be
-    preferred at scale.
-    """
-    whole = spark.read.option("wholetext", "true").text(path)
-    by_id = whole.select(F.explode(F.from_json("value", "map<string,string>", {"mode": "FAILFAST"}))
-                         .alias("id", "raw"))
-    return (by_id.repartition("id")
-            .select("id", F.from_json("raw", record_schema).alias("record")))
+    """Read files shaped ``{id: record, ...}`` into ``id, record`` rows; large files are split."""
+    return read_records(spark, path).select("id", F.from_json("body", record_schema).alias("record"))
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read JSON Lines records (one object per line) with an explicit schema; malformed lines fail the read.
 
-    Unlike a single keyed object, line-delimited files split across tasks, so
-    this is the format to use at scale.
+    Spark splits such files at their lines, in one pass.
     """
     return spark.read.schema(schema).option("mode", "FAILFAST").json(path)

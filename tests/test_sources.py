@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import json
 import os
+import random
+
+import pytest
 
 from talentspark.plans import common, preparation
+from talentspark.operators.fields import field_fill
 from talentspark.sources import files
+from talentspark.sources.keyed_json import read_records
 from tests.support import rows_of_spark
 
 
@@ -37,6 +42,50 @@ def test_keyed_json_files_give_one_row_per_id(spark, scratch_dir):
     assert got == {"001": ("Ana", "Python"), "002": ("Bia", None)}
 
 
+@pytest.mark.parametrize("block_bytes, indent, ascii_only", [(11, None, False), (64, 1, True), (500, None, False), (1 << 20, 1, False)])
+def test_records_are_whole_wherever_blocks_cut_the_file(spark, scratch_dir, block_bytes, indent, ascii_only):
+    # Made-up records full of brackets, quotes and escapes.
+    rng = random.Random(block_bytes)
+
+    def text(most: int) -> str:
+        return "".join(rng.choice(['{', '}', '[', ']', ',', ':', '"', '\\', '\n', ' ', 'é', '😀', 'a']) for _ in range(rng.randrange(most)))
+
+    records = {f"é{i:02}{text(4)}": rng.choice([{text(5): text(40), "b": [text(9), None, {"q": text(3)}]}, text(30), 1.5, None, [], {}])
+               for i in range(60)}
+    path = os.path.join(scratch_dir, "made up.json")
+    with open(path, "w", encoding="utf-8") as handle:
+        handle.write(" " + json.dumps(records, ensure_ascii=ascii_only, indent=indent) + "\n ")
+    found = read_records(spark, path, block_bytes).collect()
+    assert len(found) == len(records) and {r["id"]: json.loads(r["body"]) for r in found} == records
+
+
+@pytest.mark.parametrize("text", ["", "[1]", '{"a": 1', '{"a": 1}}', '{"a": 1,}', '{"a": NaN}', '{"a": 1} {"b": 2}', '{"a": {"b": 1}',
+                                  '{"a" 1}', '{"a": "x', '{"a": 1 "b": 2}', '{"a": 1, "b": {"c": ]}}'])
+def test_malformed_files_fail_the_read(spark, scratch_dir, text):
+    with open(f"{scratch_dir}/broken.json", "w", encoding="utf-8") as handle:
+        handle.write(text)
+    for block_bytes in (4, 1000):
+        with pytest.raises(Exception):
+            read_records(spark, f"{scratch_dir}/broken.json", block_bytes).collect()
+
+
+def test_missing_files_fail_the_read_and_empty_objects_have_no_records(spark, scratch_dir):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        read_records(spark, f"{scratch_dir}/none.json")
+    with open(f"{scratch_dir}/empty.json", "w", encoding="utf-8") as handle:
+        handle.write("{ }")
+    assert read_records(spark, f"{scratch_dir}/empty.json", 2).count() == 0
+
+
+def test_fields_are_counted_by_section(spark):
+    # Made-up records: a text that looks like an object is no section, and names keep their case.
+    bodies = ['{"s": {"x": "", "X": [], "y": 0}, "cv": "{}"}', '{"s": {"x": "a", "X": [null], "y": null}, "cv": ""}',
+              '{"s": {}, "cv": null}', '{"s": "a"}', 'null', '[{"x": 1}]']
+    report = field_fill(spark.createDataFrame([("f", b) for b in bodies], "file string, body string"))
+    assert sorted(map(tuple, report.collect())) == [
+        ("f", "", "cv", 3, 1), ("f", "", "s", 1, 1), ("f", "s", "X", 2, 1), ("f", "s", "x", 2, 1), ("f", "s", "y", 2, 1)]
+
+
 def test_job_table_upsert_keeps_the_latest_export_and_is_idempotent(spark, sf001, scratch_dir):
     from datetime import datetime, timezone
 
