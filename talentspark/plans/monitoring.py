@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentspark.functions.timeutil import utc_date
-from talentspark.operators import drift, evaluate, known_quality, logs, prepare
+from talentspark.operators import assign, drift, evaluate, known_quality, logs, prepare
 from talentspark.plans.prediction_log import append_scores, open_log, settle_outcomes
 from talentspark.session import run_folder
 from talentspark.sources.tables import read_table
@@ -62,6 +62,13 @@ def job_shortlists(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.job_shortlists(logs.latest_prediction(prediction_logs(spark, data_dir)))
 
 
+def assign_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom to call for which job: up to five applicants per job, each for one job, nobody who was hired already."""
+    hired = attached_log(spark, data_dir).filter("actual_outcome").select("codigo_profissional").distinct()
+    latest = logs.latest_prediction(prediction_logs(spark, data_dir))
+    return assign.assign_candidates(latest.join(hired, "codigo_profissional", "left_anti"))
+
+
 def scan_log_window(spark: SparkSession, data_dir: str, start: datetime = WINDOW_START,
                     end: datetime = WINDOW_END) -> DataFrame:
     return logs.scan_log_window(prediction_logs(spark, data_dir), start, end).select(
