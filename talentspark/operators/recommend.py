@@ -17,7 +17,9 @@ Candidates of a job are therefore the first ``k + h_j`` applicants of the
 global order plus, for each skill set sharing at least one skill with ``ov``
 and whose best member can still beat the job's k-th global candidate, the
 first ``k + h_j`` members of that set.  Both are equi-joins on a rank or on
-(skill set, rank); the result equals ranking every pair.
+(skill set, rank); the result equals ranking every pair.  Ranks are counted in
+ranges of the order, so neither a job with very many excluded pairs nor a very
+common skill set gathers its applicants in one task.
 """
 
 from __future__ import annotations
@@ -60,6 +62,24 @@ def join_on_skill(job_skills: DataFrame, set_skills: DataFrame) -> DataFrame:
     return salted_jobs.join(replicated.withColumn("_salt", F.col("_salt").cast("long")), ["skill", "_salt"]).drop("_salt")
 
 
+def in_ranges(rows: DataFrame, order: list) -> DataFrame:
+    """Store rows cut into ranges of ``order``, numbered by ``_range``, so that they can be ranked in parallel."""
+    return rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
+
+
+def with_rank(ranged: DataFrame, name: str, order: list, group: tuple = ()) -> DataFrame:
+    """Rank rows from 1 within their group: the rows of earlier ranges plus the place in the own range.
+
+    No task holds more of a group than one range has, however large the group is.
+    """
+    before = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (ranged.groupBy(*group, "_range").agg(F.count("*").alias("_rows"))
+               .select(*group, "_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_earlier")))
+    place = F.row_number().over(Window.partitionBy(*group, "_range").orderBy(*order))
+    return (ranged.withColumn("_place", place).join(earlier, [*group, "_range"])
+            .withColumn(name, (F.col("_earlier") + F.col("_place")).cast("int")).drop("_earlier", "_place"))
+
+
 def recommend_candidates(jobs: DataFrame, applicants: DataFrame, excluded: DataFrame, model: MatchModel,
                          k: int = 10) -> DataFrame:
     """Per job, the k most likely applicants outside ``excluded`` pairs.
@@ -87,7 +107,8 @@ def recommend_candidates(jobs: DataFrame, applicants: DataFrame, excluded: DataF
                 .withColumn("skill_key", F.array_join(F.col("a_skills"), "\u0001")))
     # Both sides feed several branches below; materialise them once in the
     # checkpoint folder instead of re-scoring every text per branch.
-    app_side = app_side.checkpoint()
+    order = [F.desc("base"), F.asc("codigo_profissional")]
+    app_side = in_ranges(app_side, order)
 
     excluded = excluded.select("codigo_vaga", "codigo_profissional").distinct()
     per_job_excluded = excluded.groupBy("codigo_vaga").agg(F.count(F.lit(1)).alias("h"))
@@ -96,18 +117,14 @@ def recommend_candidates(jobs: DataFrame, applicants: DataFrame, excluded: DataF
                 .checkpoint())
     max_reach = job_side.agg(F.max("reach")).first()[0] or k
 
-    order = [F.desc("base"), F.asc("codigo_profissional")]
-    # The global order's first max_reach applicants: a bounded top-k.
-    prefix = (app_side.orderBy(*order).limit(max_reach)
-              .withColumn("g_rank", F.row_number().over(Window.orderBy(*order)).cast("int")))
+    # The global order's first applicants, as far as some job looks.
+    prefix = with_rank(app_side, "g_rank", order).filter(F.col("g_rank") <= max_reach)
     from_prefix = (job_side.select("codigo_vaga", F.explode(F.sequence(F.lit(1), F.col("reach"))).alias("g_rank"))
-                   .join(F.broadcast(prefix.select("g_rank", "codigo_profissional")), "g_rank")
+                   .join(prefix.select("g_rank", "codigo_profissional"), "g_rank")
                    .select("codigo_vaga", "codigo_profissional"))
 
     # Per skill set, its first max_reach members, ranked within the set.
-    in_set = Window.partitionBy("skill_key").orderBy(*order)
-    set_members = (app_side.filter(F.size("a_skills") > 0)
-                   .withColumn("s_rank", F.row_number().over(in_set).cast("int"))
+    set_members = (with_rank(app_side.filter(F.size("a_skills") > 0), "s_rank", order, ("skill_key",))
                    .filter(F.col("s_rank") <= max_reach))
     sets = set_members.groupBy("skill_key").agg(F.max("base").alias("best_base"),
                                                 F.first("a_skills").alias("a_skills"),

@@ -134,9 +134,12 @@ def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return mdl.coefficient_table(spark, fitted)
 
 
-def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hire probability of every training row under the saved model."""
-    fitted = bundle.load_model(spark, common.model_path(spark, data_dir))
+def score_pairs(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Hire probability of every training row under the model saved at ``model_dir``; fails if there is none.
+
+    Without ``model_dir`` the session's own model is used, trained on first use.
+    """
+    fitted = bundle.load_model(spark, model_dir or common.model_path(spark, data_dir))
     training = common.stored_training_table(spark, data_dir)
     return mdl.score_rows(training, fitted).select(*ROW_KEY, "probability")
 

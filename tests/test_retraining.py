@@ -5,12 +5,13 @@ from __future__ import annotations
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from talentspark.functions.vocab import CATEGORICAL_FEATURES
 from talentspark.operators import requests as req, retrain
 from talentspark.operators.model import MatchModel
-from talentspark.plans import common, retraining
+from talentspark.plans import common, retraining, training
 from talentspark.sources.registry import ModelRegistry
 from talentspark.sources.tables import HIRE_FEEDBACK, PREDICTION_LOGS, read_table
 from tests.support import duck, rows_of_spark
@@ -52,6 +53,11 @@ def test_saving_a_version_keeps_the_earlier_ones(spark, scratch_dir):
     assert [registry.load(v).version for v in (1, 2)] == ["1", "2"] and registry.log_ids(1).collect() == [(7,)]
 
 
+def test_scoring_fails_without_the_named_model(spark, sf0001, scratch_dir):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        training.score_pairs(spark, sf0001, f"{scratch_dir}/none")
+
+
 def test_retrained_model_is_compared_on_later_scores(spark, sf0001, scratch_dir):
     registry = ModelRegistry(spark, scratch_dir)
     registry.add(common.fitted_layout(spark, sf0001).with_coefficients(

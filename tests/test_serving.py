@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from talentspark.operators import recommend, requests as req
+from talentspark.operators.model import MatchModel
 from talentspark.plans import common, serving
 from talentspark.plans.prediction_log import open_log
 from talentspark.sources import bundle
@@ -68,6 +69,30 @@ def test_recommendations_equal_ranking_every_pair(spark, sf001):
         assert max(abs(a[3] - b[3]) for a, b in zip(fast, slow)) < 1e-12
 
 
+@pytest.mark.parametrize("overlap_weight", [0.7, -0.7])
+def test_a_job_with_very_many_hires_is_ranked_in_ranges(spark, monkeypatch, overlap_weight):
+    # Made-up applicants with few distinct texts, so that ties and large skill sets occur.
+    layout = MatchModel((("python", 1.0), ("vendas", 2.0)), (("dados", 1.0),), (("local", "a"),), ("sql", "java"))
+    model = layout.with_coefficients([0.4, -0.3, 0.2, 0.1, 0.3, -0.2, 0.1, 0.2, overlap_weight], -1.0)
+    texts = ["python sql", "python vendas", "vendas java", "sql java", "vendas", ""]
+    applicants = spark.createDataFrame([(f"{i:04}", texts[i * i % 6], "ab"[i % 2]) for i in range(3000)],
+                                       "codigo_profissional string, applicant_text_features string, local string")
+    jobs = spark.createDataFrame([("1", "dados sql"), ("2", "java"), ("3", "")], "codigo_vaga string, job_text_features string")
+    hired = spark.createDataFrame([("1", f"{i:04}") for i in range(3000) if i % 50] + [("2", "0001")], "codigo_vaga string, codigo_profissional string")
+    ranges = []
+    cut = recommend.in_ranges
+    monkeypatch.setattr(recommend, "in_ranges", lambda *args: ranges.append(cut(*args)) or ranges[-1])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        fast = sorted(tuple(r) for r in recommend.recommend_candidates(jobs, applicants, hired, model).collect())
+        slow = sorted(tuple(r) for r in recommend.recommend_by_all_pairs(jobs, applicants, hired, model).collect())
+        sizes = [r["count"] for r in ranges[0].groupBy("_range").count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [r[:3] for r in fast] == [r[:3] for r in slow] and len(fast) == 30
+    assert len(sizes) > 4 and max(sizes) < 1500
+
+
 def test_recommendations_leave_out_hired_pairs(spark, sf001):
     out = serving.recommend_candidates(spark, sf001)
     _, _, hired = serving.recommendation_inputs(spark, sf001)
