@@ -33,10 +33,10 @@ def assign_candidates(pairs: DataFrame, places: int = 5) -> DataFrame:
     """At most ``places`` applicants for every job, no applicant for two jobs, the highest probabilities first.
 
     ``pairs`` has one row per job and applicant.  Ties go to the smaller job id,
-    then to the smaller applicant id; pairs without a probability are left out.
+    then to the smaller applicant id; pairs without a probability or an id are left out.
     """
     probability = F.col("predicted_probability")
-    open_pairs = (pairs.filter(probability.isNotNull() & ~F.isnan(probability))
+    open_pairs = (pairs.dropna(subset=[*PAIR, "predicted_probability"]).filter(~F.isnan(probability))
                   .select(*PAIR, (F.lit(0.0) - probability).alias("precedence"), F.lit(places).alias("free")).checkpoint())
     taken = []
     while not open_pairs.isEmpty():

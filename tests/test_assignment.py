@@ -30,8 +30,8 @@ def test_rounds_equal_one_pass_with_ties_and_a_hot_job(spark, seed, places):
     rng = random.Random(seed)
     pairs = {(str(min(rng.randrange(12), rng.randrange(12))), f"0{rng.randrange(40)}"): rng.randrange(6) / 5 for _ in range(250)}
     rows = [(*pair, probability) for pair, probability in pairs.items()]
-    # A pair without a usable probability takes no place.
-    odd = [("0", "nan", float("nan")), ("0", "null", None)]
+    # A pair without a usable probability or without an id takes no place.
+    odd = [("0", "nan", float("nan")), ("0", "null", None), (None, "job", 0.9), ("0", None, 0.9)]
     assert rows_of_spark(assign_candidates(spark.createDataFrame(rows + odd, SCHEMA), places)) == one_pass(rows, places)
 
 
