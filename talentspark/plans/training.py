@@ -154,14 +154,14 @@ def model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
 # DuckDB statements over the raw tables; they start from the training-table
 # statement of the preparation jobs.
 
-_TOKENS_SQL = ("list_filter(regexp_extract_all(lower({text}), '[\\p{{L}}\\p{{N}}_]{{2,}}'), "
-               f"lambda t: NOT list_contains([{sql_list(STOP_WORDS)}], t))")
+TOKENS_SQL = ("list_filter(regexp_extract_all(lower({text}), '[\\p{{L}}\\p{{N}}_]{{2,}}'), "
+              f"lambda t: NOT list_contains([{sql_list(STOP_WORDS)}], t))")
 
 TOKENIZED_TEXTS_SQL = f"""
 WITH t AS ({TRAINING_TABLE_SQL})
-SELECT codigo_vaga, prospect_index, 'applicant' AS side, {_TOKENS_SQL.format(text="applicant_text_features")} AS tokens FROM t
+SELECT codigo_vaga, prospect_index, 'applicant' AS side, {TOKENS_SQL.format(text="applicant_text_features")} AS tokens FROM t
 UNION ALL
-SELECT codigo_vaga, prospect_index, 'job' AS side, {_TOKENS_SQL.format(text="job_text_features")} AS tokens FROM t
+SELECT codigo_vaga, prospect_index, 'job' AS side, {TOKENS_SQL.format(text="job_text_features")} AS tokens FROM t
 """
 
 VOCABULARY_SQL = f"""
