@@ -131,6 +131,13 @@ def pr_auc(scored: DataFrame) -> DataFrame:
     return counts.agg(F.when(F.max("n_pos") > 0, F.coalesce(area, F.lit(0.0))).alias("pr_auc"))
 
 
+def best_threshold(scored: DataFrame) -> DataFrame:
+    """The score with the highest F1 when it and all above count as positive, ties by the larger: ``threshold, f1``."""
+    f1 = 2 * F.col("pos_ge") / (F.col("pos_ge") + F.col("neg_ge") + F.col("n_pos"))
+    return score_counts(scored).agg(F.max(F.struct(f1.alias("f1"), F.col("score").alias("threshold"))).alias("best")) \
+        .select("best.threshold", "best.f1")
+
+
 def quality_summary(scored: DataFrame) -> DataFrame:
     """Rows ``metric, value``: row counts, quality at the decision threshold, and both areas."""
     report = classification_report(scored)

@@ -34,6 +34,8 @@ from talentspark.operators.features import CATEGORY_SEP, ROW_KEY, text_key
 # being inlined as a map literal.
 CATEGORY_MAP_LIMIT = 20_000
 MODEL_VERSION = "1.0"
+# Training rows per task: fewer cost more to schedule than to work through, more may not fit in memory.
+ROWS_PER_TASK = (5_000, 100_000)
 
 
 # --------------------------------------------------------------------- split
@@ -242,34 +244,40 @@ def feature_vectors(rows: DataFrame, model: MatchModel, output: str = "features"
 
 def train_logistic_regression(vectors: DataFrame, model: MatchModel, label: str = "contratado",
                               weight: str = "weight", max_iter: int = 1000, tol: float = 1e-6,
-                              total_weight: float | None = None) -> MatchModel:
-    """Fit ``sum_i w_i log(1 + exp(-y_i z_i)) + 0.5 ||beta||^2`` (C = 1, intercept free).
+                              total_weight: float | None = None, c: float = 1.0) -> MatchModel:
+    """Fit ``c * sum_i w_i log(1 + exp(-y_i z_i)) + 0.5 ||beta||^2`` (intercept free).
 
     MLlib minimises the weighted mean loss plus ``regParam/2 ||beta||^2``, so
-    ``regParam = 1 / sum(w)`` gives the same optimum.  Features are not
+    ``regParam = 1 / (c * sum(w))`` gives the same optimum.  Features are not
     standardised.  Only label, weight and vector are cached, once, and every
-    L-BFGS pass is one Spark job over them with a few tasks per core.
-    ``total_weight`` saves a pass when known.
+    L-BFGS pass is one Spark job over them; small tables are left to few tasks.
+    ``total_weight`` saves a pass when known.  Balanced weights add up to the
+    number of rows, so it also tells the size of the table.
     """
     if total_weight is None:
         total_weight = vectors.agg(F.sum(weight)).first()[0]
     # Feature vectors are costly to rebuild (tokenising, counting); build them once.
     narrow = vectors.select(F.col(label).cast("double").alias("_label"), F.col(weight).cast("double").alias("_weight"), "features")
-    narrow = narrow.repartition(vectors.sparkSession.sparkContext.defaultParallelism).cache()
+    fewest, most = (math.ceil(total_weight / n) for n in reversed(ROWS_PER_TASK))
+    narrow = narrow.repartition(max(fewest, min(most, vectors.sparkSession.sparkContext.defaultParallelism))).cache()
     lr = LogisticRegression(featuresCol="features", labelCol="_label", weightCol="_weight",
-                            regParam=1.0 / total_weight, elasticNetParam=0.0, standardization=False,
+                            regParam=1.0 / (c * total_weight), elasticNetParam=0.0, standardization=False,
                             fitIntercept=True, maxIter=max_iter, tol=tol, family="binomial")
     fitted = lr.fit(narrow)
     narrow.unpersist()
     return model.with_coefficients(fitted.coefficients.toArray().tolist(), fitted.intercept)
 
 
-def fit_weighted(rows: DataFrame, layout: MatchModel, label: str = "contratado") -> MatchModel:
-    """Fit the classifier on all of ``rows`` with balanced class weights."""
+def weighted_vectors(rows: DataFrame, layout: MatchModel, label: str = "contratado") -> DataFrame:
+    """Label, balanced class weight and feature vector of every row."""
     weights = class_weights(rows, label).checkpoint()
-    total = weights.agg(F.sum(F.col("n_rows") * F.col("weight"))).first()[0]
     weighted = rows.join(F.broadcast(weights.select(label, "weight")), label)
-    return train_logistic_regression(feature_vectors(weighted, layout), layout, label, total_weight=total)
+    return feature_vectors(weighted, layout).select(label, "weight", "features")
+
+
+def fit_weighted(rows: DataFrame, layout: MatchModel, label: str = "contratado", c: float = 1.0) -> MatchModel:
+    """Fit the classifier on all of ``rows`` with balanced class weights, which add up to the number of rows."""
+    return train_logistic_regression(weighted_vectors(rows, layout, label), layout, label, total_weight=rows.count(), c=c)
 
 
 def coefficient_table(spark: SparkSession, model: MatchModel) -> DataFrame:
