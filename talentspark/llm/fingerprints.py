@@ -12,7 +12,6 @@ import base64
 from collections.abc import Iterator, Mapping
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -21,6 +20,8 @@ from talentspark.llm.words import shingles, word_slices
 
 SHINGLE_WORDS = 5
 SKETCH_SIZE = 128
+# Text fingerprinted at once; the arrays made for it take up to about a hundred times as much memory.
+TEXT_BYTES = 400_000
 
 
 def encode(hashes: np.ndarray) -> str:
@@ -34,7 +35,7 @@ def decode(fingerprint: str | None) -> np.ndarray:
 def sketches(texts: pa.Array, shingle_words: int = SHINGLE_WORDS, size: int = SKETCH_SIZE) -> list[str]:
     """Fingerprints of a column of texts; texts without words, nulls included, have an empty one."""
     out = []
-    for i, j, words in word_slices(texts):
+    for i, j, words in word_slices(texts, TEXT_BYTES):
         hashes, offsets = shingles(words, shingle_words)
         out += [encode(np.unique(hashes[offsets[k]:offsets[k + 1]])[:size]) for k in range(j - i)]
     return out
@@ -64,24 +65,29 @@ def containment(a: np.ndarray, b: np.ndarray, size: int = SKETCH_SIZE) -> float:
     return min(1.0, resemblance(a, b, size) * distinct_shingles(merge(a, b, size), size) / distinct_shingles(a, size))
 
 
-def add_fingerprints(docs: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Replace text columns by their fingerprints: ``columns`` maps a text column to the name of its fingerprint."""
+def add_fingerprints(docs: DataFrame, columns: Mapping[str, str],
+                     likenesses: Mapping[str, tuple[str, str]] | None = None) -> DataFrame:
+    """Replace text columns by their fingerprints: ``columns`` maps a text column to the name of its fingerprint.
+
+    ``likenesses`` maps the name of a new column to the two fingerprints whose
+    estimated resemblance it holds.  Both are made in one pass, so a task needs only
+    one Python process.
+    """
+    likenesses = dict(likenesses or {})
     rest = [c for c in docs.columns if c not in columns]
-    schema = T.StructType([docs.schema[c] for c in rest] + [T.StructField(c, T.StringType()) for c in columns.values()])
+    schema = T.StructType([docs.schema[c] for c in rest] + [T.StructField(c, T.StringType()) for c in columns.values()]
+                          + [T.StructField(c, T.DoubleType()) for c in likenesses])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = [pa.array(sketches(batch.column(c)), pa.string()) for c in columns]
-            yield pa.RecordBatch.from_arrays([batch.column(c) for c in rest] + made, [*rest, *columns.values()])
+            made = {name: sketches(batch.column(c)) for c, name in columns.items()}
+            alike = [pa.array([resemblance(decode(x), decode(y)) for x, y in zip(made[a], made[b])], pa.float64())
+                     for a, b in likenesses.values()]
+            yield pa.RecordBatch.from_arrays([batch.column(c) for c in rest] + [pa.array(m, pa.string()) for m in made.values()]
+                                             + alike, schema.names)
     return docs.mapInArrow(run, schema)
 
 
-@F.pandas_udf(T.DoubleType())
-def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Estimated resemblance of two fingerprint columns."""
-    return pd.Series([resemblance(decode(x), decode(y)) for x, y in zip(a, b)])
-
-
 def merge_fingerprints(docs: DataFrame, by: str, fingerprint: str = "fingerprint", parts: int = 64) -> DataFrame:
     """One fingerprint per group, as if all its texts were one: ``(by, fingerprint)``.
 
