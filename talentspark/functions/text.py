@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,6 +39,23 @@ def tokenize(text: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:
     return F.filter(tokens, lambda t: ~t.isin(sorted(set(stop_words))))
 
 
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def term_counts(text: Column) -> Column:
+    """The distinct tokens of a text with their numbers: an array of ``term, tf``, in order of the terms."""
+    def counted(tokens: Column) -> Column:
+        # Equal tokens stand together; a run ends where the next one starts, the last one after the last token.
+        bounds = F.filter(F.sequence(F.lit(0), F.size(tokens)), lambda i: ~F.get(tokens, i - 1).eqNullSafe(F.get(tokens, i)))
+        return _with_value(bounds, lambda runs: F.transform(
+            F.slice(runs, F.lit(1), F.greatest(F.size(runs) - 1, F.lit(0))), lambda start, place: F.struct(
+                F.get(tokens, start).alias("term"), (F.get(runs, place + 1) - start).cast("long").alias("tf"))))
+
+    return _with_value(F.sort_array(tokenize(text)), counted)
+
+
 def skills_array(skills: Sequence[str] = SKILLS) -> Column:
     return F.array(*[F.lit(s) for s in skills])
 

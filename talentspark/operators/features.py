@@ -6,7 +6,9 @@ same for every one of its applications.  So texts are deduplicated first
 text, and the per-row results are joined back by that key.  The vocabulary
 fit weights each distinct text by its number of rows, which gives exactly the
 per-row counts.  The dedup aggregation hash-partitions by the text key, so the
-per-text term counts and norms that follow need no further shuffle.
+per-text term counts and norms that follow need no further shuffle.  A text's
+counts stay in one row until they are written, so a task's memory follows the
+size of its texts and not the number of their terms.
 
 Sparse features are kept in long form, ``(row key, feature_index, value)``,
 with block offsets: applicant TF-IDF, job TF-IDF, one-hot indicators, 31
@@ -20,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from talentspark.functions.text import find_skills, skills_array, tokenize
+from talentspark.functions.text import find_skills, skills_array, term_counts, tokenize
 from talentspark.functions.vocab import CATEGORICAL_FEATURES, SKILLS
 
 ROW_KEY = ["codigo_vaga", "prospect_index"]
@@ -54,9 +56,11 @@ def distinct_texts(rows: DataFrame, text_col: str) -> DataFrame:
 
 
 def text_term_counts(texts: DataFrame) -> DataFrame:
-    """Occurrences of every token in every distinct text: ``text_key, rows, term, tf``."""
-    return (texts.select("text_key", "rows", F.explode(tokenize(F.col("text"))).alias("term"))
-            .groupBy("text_key", "rows", "term").agg(F.count(F.lit(1)).alias("tf")))
+    """Occurrences of every token in every distinct text: ``text_key, rows, term, tf``.
+
+    Every text is counted by itself, so no task gathers the terms of its texts.
+    """
+    return texts.select("text_key", "rows", F.inline(term_counts(F.col("text"))))
 
 
 # -------------------------------------------------------------- vocabularies
@@ -95,16 +99,15 @@ def fit_vocabulary(training: DataFrame, max_features: int = DEFAULT_MAX_FEATURES
 # -------------------------------------------------------------------- TF-IDF
 
 def text_tfidf(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Unit-length TF-IDF weights per distinct text: ``text_key, term, term_index, weight``.
+    """Per distinct text with known terms, the counts of its terms and the length of its TF-IDF vector: ``text_key, counts, norm``.
 
     ``vocabulary`` holds one side's ``term, term_index, idf``; its size is
     bounded by the vocabulary limit, so it is broadcast.
     """
-    raw = (text_term_counts(texts)
-           .join(F.broadcast(vocabulary.select("term", "term_index", "idf")), "term")
-           .withColumn("raw", F.col("tf") * F.col("idf")))
-    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("text_key")))
-    return raw.select("text_key", "term", "term_index", (F.col("raw") / norm).alias("weight"))
+    raw = F.col("tf") * F.col("idf")
+    norms = (text_term_counts(texts).join(F.broadcast(vocabulary.select("term", "idf")), "term")
+             .groupBy("text_key").agg(F.sqrt(F.sum(raw * raw)).alias("norm")))
+    return texts.select("text_key", term_counts(F.col("text")).alias("counts")).join(norms, "text_key")
 
 
 def tfidf_features(training: DataFrame, vocabulary: DataFrame,
@@ -112,10 +115,13 @@ def tfidf_features(training: DataFrame, vocabulary: DataFrame,
     """Per training row, side and vocabulary term, the normalised TF-IDF weight."""
     parts = []
     for side, col in SIDE_TEXT.items():
-        weights = text_tfidf(distinct_texts(training, col), vocabulary.filter(F.col("side") == side))
+        known = vocabulary.filter(F.col("side") == side)
+        texts = text_tfidf(distinct_texts(training, col), known)
         keyed = training.select(*row_key, text_key(F.col(col)).alias("text_key"))
-        parts.append(keyed.join(weights, "text_key")
-                     .select(*row_key, F.lit(side).alias("side"), "term", "term_index", "weight"))
+        parts.append(keyed.join(texts, "text_key").select(*row_key, "norm", F.inline("counts"))
+                     .join(F.broadcast(known.select("term", "term_index", "idf")), "term")
+                     .select(*row_key, F.lit(side).alias("side"), "term", "term_index",
+                             (F.col("tf") * F.col("idf") / F.col("norm")).alias("weight")))
     return parts[0].unionByName(parts[1])
 
 
