@@ -26,7 +26,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from talentspark.functions.text import find_skills, tokenize
+from talentspark.functions.text import find_skills, term_counts, tokenize
 from talentspark.functions.vocab import SKILLS
 from talentspark.operators.features import CATEGORY_SEP, ROW_KEY, text_key
 
@@ -303,8 +303,7 @@ def text_contributions(rows: DataFrame, text_col: str, model: MatchModel, side:
     texts = (rows.groupBy(text_key(F.col(text_col)).alias("text_key"))
              .agg(F.max(F.coalesce(F.col(text_col), F.lit(""))).alias("text")))
     vocab = model.vocabulary_table(spark, side)
-    terms = (texts.select("text_key", F.explode(tokenize(F.col("text"))).alias("term"))
-             .groupBy("text_key", "term").agg(F.count(F.lit(1)).alias("tf"))
+    terms = (texts.select("text_key", F.inline(term_counts(F.col("text"))))
              .join(F.broadcast(vocab), "term")
              .withColumn("raw", F.col("tf") * F.col("idf"))
              .groupBy("text_key")
