@@ -38,3 +38,14 @@ def test_weights_need_no_task_that_gathers_terms(spark, capsys):
     weights.explain("formatted")
     plan = capsys.readouterr().out
     assert "Window" not in plan and not [line for line in plan.splitlines() if line.startswith("Keys") and "term#" in line]
+
+
+def test_feature_vectors_need_no_task_that_gathers_terms(spark, capsys):
+    rows = training(spark).withColumn("local", F.lit("Recife"))
+    vocabulary, categories = features.fit_vocabulary(rows).localCheckpoint(), features.fit_categories(rows).localCheckpoint()
+    vectors = features.assemble_features(rows, vocabulary, categories)
+    weights = features.tfidf_features(rows, vocabulary).count()
+    assert vectors.filter(F.col("feature_index") < vocabulary.count()).count() == weights
+    capsys.readouterr()
+    vectors.explain("formatted")
+    assert "Window" not in capsys.readouterr().out
