@@ -16,6 +16,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -78,6 +79,14 @@ class _Pieces(dict):
             self.clear()
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(settings: str) -> Tokenizer:
+    """The tokenizer of a file's text, loaded once per process: a process may run very many tasks."""
+    tokenizer = Tokenizer.from_str(settings)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
 class ByteLevelEncoder:
     """Encodes whole texts with a byte-level BPE tokenizer file, each distinct piece of text once.
 
@@ -95,9 +104,7 @@ class ByteLevelEncoder:
     def encode(self, text: str) -> bytes:
         """The ids of a text as 32-bit integers."""
         if self.pieces is None:
-            tokenizer = Tokenizer.from_str(self.settings)
-            tokenizer.encode_special_tokens = True
-            self.pieces = _Pieces(tokenizer)
+            self.pieces = _Pieces(_tokenizer(self.settings))
         self.pieces.forget()
         if len(text) <= GROUP_CHARS:
             return self.pieces.join(_PIECE.findall(text))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import hashlib
 import os
+import pickle
 import random
 from collections import defaultdict
 
@@ -51,6 +52,12 @@ def test_token_files_give_back_every_id_in_order(spark, scratch_dir, encoder):
         assert not rows or rows[0]["start"] == first
 
 
+def test_tasks_of_a_process_share_one_tokenizer(encoder):
+    first, second = (pickle.loads(pickle.dumps(encoder)) for _ in range(2))
+    assert first.encode("one two") == second.encode("one two")
+    assert first.pieces is not second.pieces and first.pieces.tokenizer is second.pieces.tokenizer
+
+
 def test_token_files_are_encoded_for_selective_reads(spark, scratch_dir, encoder):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("common words"), "id").alias("text"))
     token_files.write_token_files(docs, f"{scratch_dir}/t", encoder, file_text_bytes=30_000)
