@@ -169,11 +169,12 @@ def test_fingerprints_merge_and_estimate(spark, docs):
 def test_fingerprints_and_their_likeness_take_one_python_step(spark, docs, capsys):
     pairs = docs.select("doc_id", "text", F.lit(sentence(1, 300)).alias("other"))
     made = fingerprints.add_fingerprints(pairs, {"text": "one", "other": "two"}, {"alike": ("one", "two")})
-    rows = {r["doc_id"]: r for r in made.collect()}
-    assert rows[0]["alike"] == 1.0 and rows[3]["alike"] == 0.0 and 0.9 < rows[2]["alike"] < 1.0
+    capsys.readouterr()
     made.explain()
     plan = capsys.readouterr().out
     assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
+    rows = {r["doc_id"]: r for r in made.collect()}
+    assert rows[0]["alike"] == 1.0 and rows[3]["alike"] == 0.0 and 0.9 < rows[2]["alike"] < 1.0
 
 
 def test_automaton_cuts_text_into_longest_matches():
