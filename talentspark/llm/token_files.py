@@ -15,9 +15,9 @@ import os
 import re
 import zlib
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
 
 from talentspark.llm.tables import corpus_table
+from talentspark.llm.words import text_bytes
 from talentspark.session import run_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -34,50 +35,79 @@ END_ID = 0
 FILE_TEXT_BYTES = 64_000_000
 ROW_GROUP_BYTES = 16_000_000
 PAGE_BYTES = 256_000
-# Ids leave a task in groups of about so much text; longer texts are encoded in steps of so many pieces.
-GROUP_CHARS = 1_000_000
-PIECES_AT_ONCE = 200_000
-# A task remembers the ids of at most twice as many pieces, those in recent use first.
-REMEMBERED_PIECES = 200_000
+# Ids leave a task in groups of about so much text; longer texts are encoded in steps of so many parts.
+GROUP_BYTES = 4_000_000
+PARTS_AT_ONCE = 1_000_000
+# New words that are encoded as one text, and the length from which other parts are encoded piece by piece.
+WORDS_AT_ONCE = 1000
+LONG_PART = 10_000
+# Room in which a task remembers the ids of parts.
+REMEMBERED_BYTES = 32_000_000
 
 # Unicode white space.  The tokenizer never joins characters across the cuts between these pieces.
 _SPACE = r"\t-\r \u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECE = re.compile(rf" ?[^\W_]+| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
+# Texts are cut before a space, unless white space may follow it, and between a letter or digit and a mark, all of ASCII.
+_BYTES = np.arange(256)
+_BEGINS_WORD = ~np.isin(_BYTES, [*range(9, 14), 32, 0xC2, 0xE1, 0xE2, 0xE3])
+_LETTER = np.array([byte < 128 and chr(byte).isalnum() for byte in range(256)])
+_MARK = (_BYTES > 32) & (_BYTES < 127) & ~_LETTER
+# The character that stands for a space in the tokenizer's vocabulary.
+_SPACE_SIGN = "\u0120"
 
-# The characters that stand for the 256 bytes: printable ones for themselves, the others follow from U+0100 on.
-_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
-_BYTE_CHARACTERS = dict(zip((byte for byte in range(256) if byte not in _PRINTABLE), range(256, 512)))
 
+def _lists(ids: list[bytes]) -> pa.LargeListArray:
+    return pa.LargeListArray.from_arrays(np.cumsum([0, *map(len, ids)]) // 4, np.frombuffer(b"".join(ids), np.int32))
 
-class _Pieces(dict):
-    """The ids of pieces of text, found when first asked for."""
+
+class _Parts:
+    """The ids of distinct parts of text, found when first asked for and remembered as Arrow columns."""
 
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self.tokenizer, self.model, self.older = tokenizer, tokenizer.model, {}
-
-    def __missing__(self, piece: str) -> bytes:
-        found = self.older.get(piece)
-        if found is None:
-            if piece.isalpha() or (piece[0] == " " and piece[1:].isalpha()):
-                # A piece of letters alone is one unit of the model, which knows it by the characters of its bytes.
-                ids = [token.id for token in self.model.tokenize(piece.encode().decode("latin-1").translate(_BYTE_CHARACTERS))]
-            else:
-                ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-            found = array("i", ids).tobytes()
-        self[piece] = found
+        self.tokenizer = tokenizer
+        self.begins = np.zeros(tokenizer.get_vocab_size(), bool)
+        self.begins[[i for token, i in tokenizer.get_vocab().items() if token[0] == _SPACE_SIGN]] = True
+        self.known, self.ids = pa.array([], pa.large_string()), _lists([])
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [array("i", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, parts: list[str]) -> list[bytes]:
+        found, other = {}, []
+        words = []
+        for part in parts:
+            (words if part[0] == " " and part[1:].isalpha() else other).append(part)
+        for i in range(0, len(words), WORDS_AT_ONCE):
+            some = words[i:i + WORDS_AT_ONCE]
+            data = self._encode(["".join(some)])[0]
+            # A word's first token, and no other, begins with its space.
+            starts = np.flatnonzero(self.begins[np.frombuffer(data, np.int32)]) * 4
+            found.update(zip(some, map(data.__getitem__, map(slice, starts.tolist(), [*starts[1:].tolist(), len(data)])), strict=True))
+        short = [part for part in other if len(part) < LONG_PART]
+        found.update(zip(short, self._encode(short)))
+        for part in other:
+            if len(part) >= LONG_PART:
+                pieces = _PIECE.findall(part)
+                found[part] = b"".join(chain.from_iterable(
+                    self._encode(pieces[i:i + WORDS_AT_ONCE]) for i in range(0, len(pieces), WORDS_AT_ONCE)))
+        return [found[part] for part in parts]
+
+    def find(self, parts: pa.LargeStringArray) -> pa.LargeListArray:
+        """The ids of distinct parts."""
+        places = pc.index_in(parts, value_set=self.known)
+        new = parts.filter(places.is_null())
+        if len(new):
+            places = pc.replace_with_mask(places, places.is_null(), pa.array(np.arange(len(new)) + len(self.known), pa.int32()))
+            self.known = pa.concat_arrays([self.known, new])
+            self.ids = pa.concat_arrays([self.ids, _lists(self._learn(new.to_pylist()))])
+        found = self.ids.take(places)
+        if self.known.nbytes + self.ids.nbytes > REMEMBERED_BYTES:
+            # Parts in recent use stay, if there is room for them.
+            few = parts.nbytes + found.nbytes < REMEMBERED_BYTES // 2
+            self.known, self.ids = (parts, found) if few else (parts[:0], found[:0])
         return found
 
-    def join(self, pieces: Iterable[str]) -> bytes:
-        return b"".join(map(self.__getitem__, pieces))
-
-    def forget(self) -> None:
-        """Keep at most twice ``REMEMBERED_PIECES``: those met since the last time, and those before them."""
-        if len(self) > REMEMBERED_PIECES:
-            self.older = dict(self)
-            self.clear()
-
 
 @lru_cache(maxsize=1)
 def _tokenizer(settings: str) -> Tokenizer:
@@ -103,23 +133,39 @@ class ByteLevelEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as 32-bit integers."""
+        return self.encode_all(pa.array([text]))[0].tobytes()
+
+    def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and the offsets between the texts; null texts have none.
+
+        Texts are cut before words, and each distinct part of a step is looked up once.
+        """
         if self.pieces is None:
-            self.pieces = _Pieces(_tokenizer(self.settings))
-        self.pieces.forget()
-        if len(text) <= GROUP_CHARS:
-            return self.pieces.join(_PIECE.findall(text))
-        matches, found = _PIECE.finditer(text), []
-        while some := [match.group() for match in islice(matches, PIECES_AT_ONCE)]:
-            found.append(self.pieces.join(some))
-            self.pieces.forget()
-        return b"".join(found)
+            self.pieces = _Parts(_tokenizer(self.settings))
+        data, bounds = text_bytes(texts)
+        data, bounds = data[bounds[0]:bounds[-1]], bounds - bounds[0]
+        cuts = np.zeros(len(data), bool)
+        cuts[:-1] = (data[:-1] == 32) & _BEGINS_WORD[data[1:]]
+        cuts[1:] |= _LETTER[data[:-1]] & _MARK[data[1:]]
+        full = np.flatnonzero(np.diff(bounds))
+        cuts[bounds[full + 1] - 1] &= data[bounds[full + 1] - 1] != 32
+        cuts[bounds[full]] = True
+        starts = np.append(np.flatnonzero(cuts), len(data))
+        found, sizes = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+        for i in range(0, len(starts) - 1, PARTS_AT_ONCE):
+            edges = starts[i:i + PARTS_AT_ONCE + 1]
+            parts = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)]).dictionary_encode()
+            ids = self.pieces.find(parts.dictionary).take(parts.indices)
+            found.append(np.asarray(ids.flatten()))
+            sizes.append(np.asarray(ids.value_lengths()))
+        return np.concatenate(found), np.cumsum(np.concatenate(sizes))[np.searchsorted(starts, bounds)]
 
 
 def _groups(sizes: list[int]) -> Iterator[tuple[int, int]]:
-    """Consecutive rows whose texts have at most ``GROUP_CHARS`` bytes together; a longer text is alone."""
+    """Consecutive rows whose texts have at most ``GROUP_BYTES`` together; a longer text is alone."""
     start = total = 0
     for i, size in enumerate(sizes):
-        if i > start and total + size > GROUP_CHARS:
+        if i > start and total + size > GROUP_BYTES:
             yield start, i
             start, total = i, 0
         total += size
@@ -128,16 +174,15 @@ def _groups(sizes: list[int]) -> Iterator[tuple[int, int]]:
 
 
 def _encode(encoder: ByteLevelEncoder, end_id: int, text_column: str, names: list[str]):
-    end = array("i", [end_id]).tobytes()
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         position = 0
         for batch in batches:
             texts = batch.column(text_column)
             for i, j in _groups(pc.fill_null(pc.binary_length(texts), 0).to_pylist()):
-                ids = [encoder.encode(text.as_py() or "") + end for text in texts.slice(i, j - i)]
-                offsets = np.cumsum([0, *map(len, ids)]) // 4
-                tokens = pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(ids), np.int32))
+                ids, offsets = encoder.encode_all(texts.slice(i, j - i))
+                ids = np.insert(ids, offsets[1:], end_id)
+                offsets = offsets + np.arange(len(offsets))
+                tokens = pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(name).slice(i, j - i) for name in names), pa.array(offsets[:-1] + position, pa.int64()),
                      pa.array(np.diff(offsets), pa.int64()), tokens], [*names, "file_position", "n_tokens", "tokens"])

@@ -10,6 +10,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -58,6 +59,19 @@ def test_tasks_of_a_process_share_one_tokenizer(encoder):
     assert first.pieces is not second.pieces and first.pieces.tokenizer is second.pieces.tokenizer
 
 
+def test_all_texts_of_a_step_equal_the_tokenizer_and_known_parts_are_not_encoded_again(encoder):
+    draw = random.Random(4)
+    # Made-up texts of signs at which texts are cut, or must not be.
+    signs = [*"ab'sd ,.  \n\t_12²é\u3000\u00a0\u0301“中\x1f<|>Ñ", "<|endoftext|>", "'s", " the"]
+    texts = [None, ""] + ["".join(draw.choices(signs, k=draw.randint(0, 14))) for _ in range(5000)]
+    own = pickle.loads(pickle.dumps(encoder))
+    ids, offsets = own.encode_all(pa.array(texts))
+    assert [ids[a:b].tolist() + [0] for a, b in zip(offsets[:-1], offsets[1:])] == stream(texts)[0]
+    known = len(own.pieces.known)
+    again, _ = own.encode_all(pa.array(texts[::-1]))
+    assert len(again) == len(ids) and len(own.pieces.known) == known
+
+
 def test_token_files_are_encoded_for_selective_reads(spark, scratch_dir, encoder):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("common words"), "id").alias("text"))
     token_files.write_token_files(docs, f"{scratch_dir}/t", encoder, file_text_bytes=30_000)
