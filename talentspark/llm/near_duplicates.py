@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from talentspark.llm.tables import connected, corpus_table, keep
@@ -34,6 +35,8 @@ HUBS = 3
 # Candidates are dropped when their signatures agree in so many standard deviations fewer places than
 # those of texts just similar enough; such a pair is lost with a probability of about 0.00001.
 SLACK = 4.5
+# Text whose pairs are compared at once.
+PAIR_BYTES = 2_000_000
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _ELEMENT_BITS = 44
@@ -157,11 +160,21 @@ def _likely(places: int, similarity: float):
     return run
 
 
+def _pair_slices(pairs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Consecutive pairs ``(id, hub, text, hub_text)`` with about ``PAIR_BYTES`` of text; a longer pair may be added."""
+    sizes = sum(np.asarray(pc.fill_null(pc.binary_length(pairs.column(k)), 0)).astype(np.int64) for k in (2, 3))
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // PAIR_BYTES)) + 1
+    for i, j in zip([0, *cuts.tolist()], [*cuts.tolist(), len(sizes)]):
+        yield pairs.slice(i, j - i)
+
+
 def _verified(shingle_words: int, similarity: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good = bag_similarities(batch.column(2), batch.column(3), shingle_words) >= similarity
-            yield batch.select([0, 1]).filter(pa.array(good))
+            # The shingles of a whole batch of pairs take many times the room of its texts.
+            for pairs in _pair_slices(batch):
+                good = bag_similarities(pairs.column(2), pairs.column(3), shingle_words) >= similarity
+                yield pairs.select([0, 1]).filter(pa.array(good))
     return run
 
 

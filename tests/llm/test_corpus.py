@@ -39,6 +39,23 @@ def texts_of(docs) -> dict:
     return {r["doc_id"]: r["text"] for r in docs.collect()}
 
 
+def test_pairs_are_compared_in_slices_of_bounded_size(monkeypatch):
+    texts = pa.array([None, sentence(7, 3000)] + [sentence(i, 60) for i in range(200)])
+    ids = pa.array(range(len(texts)))
+    pairs = pa.RecordBatch.from_arrays([ids, ids, texts, texts], ["id", "hub", "text", "hub_text"])
+    compare, sizes = near_duplicates.bag_similarities, []
+
+    def measured(a, b, shingle_words):
+        sizes.append(a.nbytes + b.nbytes)
+        return compare(a, b, shingle_words)
+
+    monkeypatch.setattr(near_duplicates, "bag_similarities", measured)
+    monkeypatch.setattr(near_duplicates, "PAIR_BYTES", 10_000)
+    found = [i for batch in near_duplicates._verified(5, 0.8)(iter([pairs, pairs[:0]])) for i in batch.column(0).to_pylist()]
+    assert found == list(range(1, len(texts)))
+    assert len(sizes) > 10 and sorted(sizes)[-2] < 15_000
+
+
 def test_connected_groups_equal_union_find(spark):
     draw = random.Random(3)
     links = [(draw.randrange(200), draw.randrange(200)) for _ in range(120)] + [(i, i + 1) for i in range(300, 340)]
