@@ -7,6 +7,10 @@ repeat within a slice, and send the others to their buckets.  A bucket finds the
 windows that an earlier document has too and answers every slice.  So a window
 shared by very many documents reaches a bucket once per slice, not once per
 document, and buckets and slices have a fixed size.
+
+The more buckets there are, the fewer windows of a document share one.  So what
+goes with a window's hash, its document and place, is sent as differences in as
+few bytes as they need, and takes no more room when the corpus grows.
 """
 
 from __future__ import annotations
@@ -26,7 +30,7 @@ WINDOW_WORDS = 20
 # Text whose windows share a bucket.
 BUCKET_BYTES = 6_000_000
 
-_SENT = "bucket int, slice long, ids array<long>, counts array<int>, places array<int>, hashes array<long>"
+_SENT = "bucket int, slice long, ids binary, places binary, hashes array<long>"
 _FOUND = "slice long, ids array<long>, places array<int>"
 
 
@@ -50,6 +54,41 @@ def _lists(groups: np.ndarray, count: int, values: np.ndarray, kind: pa.DataType
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(groups, np.arange(count + 1)), pa.int32()), pa.array(values, kind))
 
 
+def pack(groups: np.ndarray, count: int, values: np.ndarray) -> pa.LargeBinaryArray:
+    """The values of groups 0 to ``count - 1`` as differences of 7 bits a byte, the last byte below 128; ``groups`` ascends."""
+    bounds = np.searchsorted(groups, np.arange(count + 1))
+    steps = np.diff(values.astype(np.int64), prepend=0)
+    first = bounds[:-1][np.diff(bounds) > 0]
+    steps[first] = values[first]
+    # Small steps down become small numbers too.
+    steps = ((steps << 1) ^ (steps >> 63)).view(np.uint64)
+    sizes = np.ones(len(steps), np.int64)
+    for bits in range(7, 64, 7):
+        sizes += steps >> np.uint64(bits) > 0
+    ends = np.append(0, np.cumsum(sizes))
+    data = np.zeros(ends[-1], np.uint8)
+    for i in range(sizes.max(initial=0)):
+        reach = np.flatnonzero(sizes > i)
+        data[ends[reach] + i] = (steps[reach] >> np.uint64(7 * i) & np.uint64(127)) + np.where(sizes[reach] > i + 1, 128, 0).astype(np.uint64)
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), count, [None, pa.py_buffer(ends[bounds].astype(np.int64)), pa.py_buffer(data)])
+
+
+def unpack(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a column made by :func:`pack`, and the number of each row's values."""
+    packed = pa.concat_arrays(column.cast(pa.large_binary()).chunks)
+    bounds = np.frombuffer(packed.buffers()[1], np.int64, len(packed) + 1, packed.offset * 8)
+    data = np.frombuffer(packed.buffers()[2] or b"", np.uint8)[bounds[0]:bounds[-1]]
+    ends = np.flatnonzero(data < 128) + 1
+    starts = np.append(0, ends)[:-1]
+    steps = np.zeros(len(ends), np.uint64)
+    for i in range((ends - starts).max(initial=0)):
+        reach = np.flatnonzero(ends - starts > i)
+        steps[reach] |= (data[starts[reach] + i] & np.uint8(127)).astype(np.uint64) << np.uint64(7 * i)
+    sums = np.append(0, np.cumsum((steps >> np.uint64(1)).view(np.int64) ^ -(steps & np.uint64(1)).view(np.int64)))
+    rows = np.searchsorted(ends, bounds - bounds[0], "right")
+    return sums[1:] - np.repeat(sums[rows[:-1]], np.diff(rows)), np.diff(rows)
+
+
 def _send_windows(window: int, buckets: int):
     """Per slice, the windows of every bucket, and those already settled (without hashes)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,16 +107,14 @@ def _send_windows(window: int, buckets: int):
                 order = np.argsort(bucket, kind="stable")
                 bucket, owners, places, hashes = bucket[order], owners[order], places[order], hashes[order]
                 used, group = np.unique(bucket, return_inverse=True)
-                first = np.flatnonzero(np.append(True, (np.diff(owners) != 0) | (np.diff(group) != 0))[:len(owners)])
                 data = int(np.searchsorted(bucket, buckets))
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.where(used == buckets, number % buckets, used), pa.int32()),
                     pa.array(np.full(len(used), number), pa.int64()),
-                    _lists(group[first], len(used), owners[first], pa.int64()),
-                    _lists(group[first], len(used), np.diff(np.append(first, len(owners))), pa.int32()),
-                    _lists(group, len(used), places, pa.int32()),
+                    pack(group, len(used), owners).cast(pa.binary()),
+                    pack(group, len(used), places).cast(pa.binary()),
                     _lists(group[:data], len(used), hashes[:data].view(np.int64), pa.int64())],
-                    ["bucket", "slice", "ids", "counts", "places", "hashes"])
+                    ["bucket", "slice", "ids", "places", "hashes"])
                 number += 1
     return run
 
@@ -91,11 +128,10 @@ def _flat(group: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
 
 def _settle_bucket(group: pa.Table) -> pa.Table:
     """The windows of every slice that an earlier document has too; what is settled passes through."""
-    ids, _ = _flat(group, "ids")
-    counts, _ = _flat(group, "counts")
-    places, sizes = _flat(group, "places")
+    owners, sizes = unpack(group.column("ids"))
+    places, _ = unpack(group.column("places"))
     hashes, compared = _flat(group, "hashes")
-    owners, rows = np.repeat(ids, counts), np.repeat(np.arange(len(sizes)), sizes)
+    rows = np.repeat(np.arange(len(sizes)), sizes)
     marks = np.ones(len(owners), bool)
     open_windows = np.repeat(compared > 0, sizes)
     marks[open_windows] = repeated(hashes, owners[open_windows])

@@ -105,6 +105,22 @@ def test_mix_reaches_targets_and_reshares_what_capped_sources_leave(spark, docs)
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_windows_stay_small_when_many_buckets_part_them(spark):
+    docs = spark.createDataFrame([(i * 7, sentence(i, 300)) for i in range(1000)], "id long, text string").coalesce(1)
+    sent = docs.mapInArrow(passages._send_windows(20, 5000), passages._SENT).toArrow()
+    windows = sum(len(hashes) for hashes in sent.column("hashes"))
+    assert windows == 1000 * 281
+    assert sent.nbytes < 14 * windows
+
+
+def test_packed_values_come_back():
+    groups = np.array([1, 1, 1, 3, 3, 4])
+    values = np.array([5, 5, 2**63 - 1, -2**63, 0, -1])
+    packed = passages.pack(groups, 6, values)
+    found, sizes = passages.unpack(pa.chunked_array([packed.slice(0, 2), packed.slice(2)]))
+    assert found.tolist() == values.tolist() and sizes.tolist() == [0, 3, 0, 2, 1, 0]
+
+
 def test_passage_removal_equals_brute_force(docs):
     seen, expected = set(), {}
     for doc_id, text in sorted(texts_of(docs).items()):
